@@ -16,14 +16,19 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters that count as white space when trimming text: space, tab,
+# line feed, vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def trim_whitespace(c: ColumnLike) -> Column:
     """Strip leading and trailing white space (tabs and line breaks included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: ColumnLike) -> Column:
     """True when the text is empty or only white space; null stays null."""
-    return _col(c).rlike(r"^\s*$")
+    return trim_whitespace(c) == ""
 
 
 def round_numeric(x: ColumnLike, scale: int = 2) -> Column:
@@ -93,7 +98,7 @@ def month_start(date: ColumnLike = "transaction_date") -> Column:
 
 # Pattern of an accepted trade date: a calendar date at the start of the text,
 # followed by nothing, a space (time and offset) or 'T' (ISO time).
-TRADE_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])"
+TRADE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:$|[ T])"
 
 
 def parse_trade_date(text: ColumnLike = "trade_date") -> Column:
@@ -105,8 +110,11 @@ def parse_trade_date(text: ColumnLike = "trade_date") -> Column:
     day-first dates and impossible dates give null.
     """
     trimmed = trim_whitespace(text)
-    head = F.regexp_extract(trimmed, TRADE_DATE_PATTERN, 1)
-    return F.when(head != "", F.try_to_date(head, "yyyy-MM-dd"))
+    # The shape check leaves exactly a YYYY-MM-DD prefix for the cast, which
+    # then only has to reject impossible calendar dates.
+    return F.when(
+        trimmed.rlike(TRADE_DATE_PATTERN), F.substring(trimmed, 1, 10).try_cast("date")
+    )
 
 
 def last_path_segment(path: ColumnLike) -> Column:
