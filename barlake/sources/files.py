@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +51,7 @@ def read_symbol_directory(spark: SparkSession, path: str) -> DataFrame:
     Header names are normalized (``Round Lot Size`` becomes
     ``round_lot_size``); ``round_lot_size`` is a double and everything else
     text.  Empty fields read as null, while tickers such as ``NA`` stay text.
+    The feed does not quote fields, so quote characters are read as text.
     ``line_no`` is each data line's 1-based position in the file.  The header
     is checked against the expected names, so a reordered file is an error
     rather than silently misread.
@@ -57,6 +59,7 @@ def read_symbol_directory(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.schema(DIRECTORY_FILE_SCHEMA)
         .option("sep", "|")
+        .option("quote", "\u0000")
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
@@ -106,13 +109,21 @@ def _escape_regex(text: str) -> str:
 
 
 def _read_layout(spark: SparkSession, root: str, folder: str, schema: T.StructType) -> DataFrame:
-    return (
+    """Objects of one layout; a lake without that layout's folder gives no rows."""
+    reader = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("recursiveFileLookup", True)
-        .csv(f"{root.rstrip('/')}/{folder}")
     )
+    try:
+        return reader.csv(f"{root.rstrip('/')}/{folder}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema).withColumn(
+            "_metadata", F.struct(F.lit(None).cast("string").alias("file_path"))
+        )
 
 
 def read_bar_lake(spark: SparkSession, root: str) -> DataFrame:
