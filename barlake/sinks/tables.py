@@ -46,7 +46,15 @@ def write_fact_table(df: DataFrame, name: str, path: str | None = None) -> None:
     spark = df.sparkSession
     create_fact_table(spark, name, path)
     ordered = df.select(BAR_COLUMNS).repartition("symbol", F.year("transaction_date"))
-    ordered.write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+    # A full refresh must drop partitions the new contents lack, which only a
+    # static overwrite does; the session may default to dynamic overwrites.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        ordered.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def write_directory_table(df: DataFrame, name: str, path: str | None = None) -> None:
