@@ -29,12 +29,14 @@ DELIVERY_RANK = ["fetched_at", "fetch_id", "open", "high", "low", "close", "adj_
 
 
 def resolved_symbol(symbol: Column | str = "symbol", source_file: Column | str = "source_file") -> Column:
-    """The line's symbol column, or the object name's first-dot stem when it is blank."""
+    """The line's symbol column, or the object name's first-dot stem when it is blank.
+
+    Null when neither gives a non-blank symbol.
+    """
     sym = F.col(symbol) if isinstance(symbol, str) else symbol
     src = F.col(source_file) if isinstance(source_file, str) else source_file
     from_name = symbol_from_path(src, "first_dot")
-    chosen = F.when(sym.isNotNull() & ~is_blank(sym), sym).otherwise(from_name)
-    return F.when(chosen.isNotNull() & ~is_blank(chosen), chosen)
+    return F.when(~is_blank(sym), sym).when(~is_blank(from_name), from_name)
 
 
 def with_bar_keys(staged: DataFrame) -> DataFrame:

@@ -159,13 +159,15 @@ def apply_deliveries(
     Deliveries already in the ledger are skipped.  Rejected lines are
     appended to the quarantine.  Returns the number of staged lines applied.
     """
-    from barlake.session import checkpointed
-
-    new = checkpointed(unapplied(spark, lake, staged))
+    # New lines and their accepted part are each read several times below;
+    # their lineage is only the staged input and the ledger, which the
+    # refresh appends to but never rewrites, so caching them is enough.
+    new = unapplied(spark, lake, staged).persist()
     count = new.count()
     if count == 0:
+        new.unpersist()
         return 0
-    accepted = checkpointed(bar_ops.accepted_lines(new))
+    accepted = bar_ops.accepted_lines(new).persist()
     # The quarantine folder of a set of deliveries is named by a hash of
     # their keys, so re-applying the same deliveries rewrites the same folder.
     run_key = new.select(F.xxhash64(*DELIVERY_KEY).alias("h")).distinct().agg(F.bit_xor("h")).first()[0]
@@ -176,6 +178,8 @@ def apply_deliveries(
     if "moving_averages" in models:
         refresh_moving_averages(spark, lake, directory, accepted)
     record_applied(spark, lake, new)
+    accepted.unpersist()
+    new.unpersist()
     return count
 
 

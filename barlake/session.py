@@ -27,8 +27,8 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the library's default settings.
 
-    ``conf`` entries override the defaults; keys use underscores for dots
-    only when passed as a dict, so pass real Spark keys via ``**{...}``.
+    ``conf`` maps Spark setting names to values and overrides the defaults,
+    for example ``build_session("local[8]", **{"spark.driver.memory": "8g"})``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +40,23 @@ def build_session(
     return builder.getOrCreate()
 
 
+def object_store_settings(
+    endpoint: str, access_key: str, secret_key: str, path_style: bool = True
+) -> dict[str, str]:
+    """Hadoop settings to read and write an S3-compatible store through ``s3a://``.
+
+    Pass them to :func:`build_session`; the ``hadoop-aws`` jar must be on
+    the classpath.  Credentials are arguments, never defaults.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": "true" if path_style else "false",
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

@@ -122,11 +122,15 @@ def _read_layout(spark: SparkSession, root: str, folder: str, schema: T.StructTy
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], schema).withColumn(
-            "_metadata", F.struct(F.lit(None).cast("string").alias("file_path"))
+            "_metadata",
+            F.struct(
+                F.lit(None).cast("string").alias("file_path"),
+                F.lit(None).cast("timestamp").alias("file_modification_time"),
+            ),
         )
 
 
-def read_bar_lake(spark: SparkSession, root: str) -> DataFrame:
+def read_bar_lake(spark: SparkSession, root: str, with_write_time: bool = False) -> DataFrame:
     """Every staged bar CSV under ``root``, in both layouts, as one relation.
 
     ``symbol_hist/<SYMBOL>`` objects carry a trailing symbol column;
@@ -134,7 +138,9 @@ def read_bar_lake(spark: SparkSession, root: str) -> DataFrame:
     from ``source_file``).  Headers must match their layout, checked by name.
     Volume stays text exactly as written: frames with gaps write whole
     numbers as ``20.0``, which a whole-number type would read as null.
-    ``source_file`` is the object's path below the root.
+    ``source_file`` is the object's path below the root.  With
+    ``with_write_time`` a ``written_at`` column carries each object's
+    modification time, the delivery time of a lake that records no other.
     """
     newer = _read_layout(spark, root, "symbol_hist", schemas.BAR_FILE_SCHEMA)
     older = _read_layout(spark, root, "hist", schemas.BAR_FILE_SCHEMA_NO_SYMBOL).withColumn(
@@ -153,15 +159,22 @@ def read_bar_lake(spark: SparkSession, root: str) -> DataFrame:
                 F.col("Volume").alias("volume"),
                 "symbol",
                 _relative_source(root).alias("source_file"),
+                *(
+                    [F.col("_metadata.file_modification_time").alias("written_at")]
+                    if with_write_time
+                    else []
+                ),
             )
         )
     return out[0].unionByName(out[1])
 
 
-def staged_lines_from_lake(lake: DataFrame, fetched_at=None) -> DataFrame:
-    """Shape rows of :func:`read_bar_lake` as staged lines for the bar load.
+def staged_lines_from_lake(lake: DataFrame) -> DataFrame:
+    """Shape rows of :func:`read_bar_lake` (read ``with_write_time``) as staged lines.
 
     Volume text becomes a number through a decimal, so ``20.0`` reads as 20.
+    The object's write time stands in for the download time, so the bar load
+    keeps the newest object's values for each symbol and day.
     """
     return lake.select(
         "source_file",
@@ -174,5 +187,5 @@ def staged_lines_from_lake(lake: DataFrame, fetched_at=None) -> DataFrame:
         F.col("volume").try_cast("decimal(38,6)").cast("double").alias("volume"),
         "symbol",
         F.lit(None).cast("bigint").alias("fetch_id"),
-        (F.lit(fetched_at).cast("timestamp") if fetched_at is not None else F.current_timestamp()).alias("fetched_at"),
+        F.col("written_at").alias("fetched_at"),
     )

@@ -35,14 +35,16 @@ def ingest_batch(lake: IncrementalLake):
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        from barlake.session import checkpointed
-
-        lines = checkpointed(batch)
-        bar_ops.rejected_lines(lines).write.mode("overwrite").parquet(
-            f"{lake.quarantine}/epoch={epoch_id}"
-        )
-        accepted = bar_ops.accepted_lines(lines)
-        merge_into_store(spark, lake, accepted)
+        # The batch is read twice (quarantine and merge); its lineage is only
+        # the source files, so caching it is enough to read them once.
+        lines = batch.persist()
+        try:
+            bar_ops.rejected_lines(lines).write.mode("overwrite").parquet(
+                f"{lake.quarantine}/epoch={epoch_id}"
+            )
+            merge_into_store(spark, lake, bar_ops.accepted_lines(lines))
+        finally:
+            lines.unpersist()
 
     return run
 

@@ -34,16 +34,18 @@ def start_monthly_summary(
     """Stream staged bar files into the store and keep the monthly summary current."""
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        from barlake.session import checkpointed
-
         spark_ = batch.sparkSession
-        lines = checkpointed(batch)
-        bar_ops.rejected_lines(lines).write.mode("overwrite").parquet(
-            f"{lake.quarantine}/epoch={epoch_id}"
-        )
-        accepted = checkpointed(bar_ops.accepted_lines(lines))
-        merge_into_store(spark_, lake, accepted)
-        refresh_monthly_summary(spark_, lake, directory, accepted)
+        lines = batch.persist()
+        try:
+            bar_ops.rejected_lines(lines).write.mode("overwrite").parquet(
+                f"{lake.quarantine}/epoch={epoch_id}"
+            )
+            accepted = bar_ops.accepted_lines(lines).persist()
+            merge_into_store(spark_, lake, accepted)
+            refresh_monthly_summary(spark_, lake, directory, accepted)
+            accepted.unpersist()
+        finally:
+            lines.unpersist()
 
     writer = (
         staged_stream(spark, source, max_files_per_trigger)

@@ -139,3 +139,44 @@ def test_warehouse_load_splits_stock_and_etf(spark, sf001, scratch_dir):
     assert spark_rows(etf) == spark_rows(lq.etf_data(spark, sf001))
     assert stock.select("symbol").intersect(etf.select("symbol")).count() == 0
     assert spark.table(tables.symbols).count() > 0
+
+
+def test_models_as_tables_views_and_sql(spark, tricky_bars, scratch_dir):
+    suffix = uuid.uuid4().hex[:8]
+    table_sinks.materialize(tricky_bars, f"m_{suffix}", os.path.join(scratch_dir, "m"))
+    assert spark.table(f"m_{suffix}").count() == 12
+    table_sinks.create_view(spark, f"v_{suffix}", f"SELECT * FROM m_{suffix} WHERE symbol = 'NA'")
+    assert spark.table(f"v_{suffix}").count() == 3
+    got = table_sinks.run_sql(spark, "SELECT count(*) AS n FROM bars WHERE volume > 100", bars=tricky_bars)
+    assert got.first().n == 8
+
+
+def test_bar_lake_csv_loads_as_bars(spark, scratch_dir):
+    from barlake.operators.bars import load_bars
+    from barlake.sources.files import read_bar_lake, staged_lines_from_lake
+
+    root = os.path.join(scratch_dir, "lake")
+    os.makedirs(os.path.join(root, "symbol_hist"))
+    os.makedirs(os.path.join(root, "hist"))
+    # Made-up objects in both layouts; volumes written as 20.0 by a frame with gaps.
+    with open(os.path.join(root, "symbol_hist", "ABCD$A"), "w") as f:
+        f.write("Date,Open,High,Low,Close,Adj Close,Volume,symbol\n2024-01-02,1.0,2.0,0.5,1.5,1.5,20.0,ABCD$A\n")
+    with open(os.path.join(root, "hist", "BBB.B.csv"), "w") as f:
+        f.write("Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-03 00:00:00-05:00,3.0,4.0,2.0,3.5,3.5,7\n")
+    lake = read_bar_lake(spark, root, with_write_time=True)
+    rows = {r.source_file: r for r in lake.collect()}
+    assert set(rows) == {"symbol_hist/ABCD$A", "hist/BBB.B.csv"}
+    assert rows["symbol_hist/ABCD$A"].volume == "20.0" and rows["hist/BBB.B.csv"].symbol is None
+    bars = {r.symbol: r for r in load_bars(staged_lines_from_lake(lake)).collect()}
+    assert bars["ABCD$A"].volume == 20 and bars["BBB"].transaction_date == dt.date(2024, 1, 3)
+
+
+def test_bar_lake_rejects_a_header_of_the_wrong_layout(spark, scratch_dir):
+    from barlake.sources.files import read_bar_lake
+
+    root = os.path.join(scratch_dir, "lake")
+    os.makedirs(os.path.join(root, "symbol_hist"))
+    with open(os.path.join(root, "symbol_hist", "AAA"), "w") as f:
+        f.write("Open,Date,High,Low,Close,Adj Close,Volume,symbol\n1.0,2024-01-02,2.0,0.5,1.5,1.5,20,AAA\n")
+    with pytest.raises(Exception):
+        read_bar_lake(spark, root).collect()
