@@ -147,3 +147,23 @@ def recent_daily_performance(
     return daily_performance(stock, volume_mode).where(
         in_period("transaction_date", period, as_of)
     )
+
+
+def adjusted_returns(stock: DataFrame) -> DataFrame:
+    """Per bar: percent return of the adjusted close against the symbol's previous row.
+
+    Adjusted closes fold later splits and distributions into earlier prices,
+    so this return stays comparable across corporate actions where the raw
+    close does not.  Null on a symbol's first row and when either adjusted
+    close is missing or the previous one is 0.
+    """
+    from barlake.functions.columns import exact_pct_change, round_numeric
+
+    base = with_previous(stock.select("symbol", "transaction_date", "adj_close"), "adj_close")
+    return base.select(
+        "symbol",
+        "transaction_date",
+        "adj_close",
+        "previous_adj_close",
+        round_numeric(exact_pct_change("adj_close", "previous_adj_close"), 2).alias("return_pct"),
+    )

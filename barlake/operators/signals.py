@@ -124,3 +124,28 @@ def exchange_monthly_volume(pairs: DataFrame) -> DataFrame:
         F.countDistinct("symbol").alias("symbols"),
         F.count(F.lit(1)).alias("bars"),
     )
+
+
+def split_candidates(stock: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Days where a symbol's close-to-adjusted-close factor jumps between rows.
+
+    Adjusted closes divide earlier prices by every later split, so the factor
+    ``close / adj_close`` steps down on the day a split takes effect.  Rows
+    whose factor differs from the previous row's by more than ``threshold``
+    (relative) are reported with both factors.
+    """
+    factor = F.when(F.col("adj_close") != 0, F.col("close") / F.col("adj_close"))
+    seq = stock.select("symbol", "transaction_date", factor.alias("factor")).withColumn(
+        "previous_factor", F.lag("factor").over(series())
+    )
+    change = F.col("factor") / F.col("previous_factor")
+    return (
+        seq.where(
+            F.col("factor").isNotNull()
+            & F.col("previous_factor").isNotNull()
+            & (F.col("previous_factor") != 0)
+            & (F.abs(change - 1) > threshold)
+        )
+        .withColumn("factor_change", change)
+        .select("symbol", "transaction_date", "factor", "previous_factor", "factor_change")
+    )

@@ -90,22 +90,21 @@ def build_analytics_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def download_history(spark: SparkSession, root: str) -> DataFrame:
-    """Download every requested symbol into a new lake, from this lake as the mirror.
+    """Download the directory's symbols into a new lake, from this lake as the mirror.
 
-    A new lake has nothing stored, so every symbol of the directory is
-    requested (the first run of a fresh location is a full reload).  Returns
-    the new lake's attempt records.
+    The first run takes the default batch (3,000 symbols from the start of
+    the directory); the second run asks for the whole list and skips every
+    symbol the first one stored, so each symbol is fetched once.  A new
+    lake's first run is a full reload.  Returns the attempt records of both
+    runs.
     """
     lake = work_dir(spark, "download")
-    result = jobs.download_history(
-        spark,
-        lq.cleaned_directory(spark, root),
-        None,
-        jobs.table_provider(read_price_bars(spark, root)),
-        lake,
-        limit=None,
-    )
-    return spark.read.parquet(result.runs_path)
+    directory = lq.cleaned_directory(spark, root)
+    mirror = jobs.table_provider(read_price_bars(spark, root))
+    first = jobs.download_history(spark, directory, None, mirror, lake, offset=0, limit=3000)
+    stored = spark.read.parquet(first.staged_path)
+    jobs.download_history(spark, directory, stored, mirror, lake, offset=0, limit=None)
+    return spark.read.parquet(first.runs_path)
 
 
 def refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:

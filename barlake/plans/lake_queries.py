@@ -298,3 +298,14 @@ def retry_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_success_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ingest.fetch_success_by_month(read_fetch_runs(spark, root))
+
+
+# --- adjusted series ---------------------------------------------------------------
+
+
+def adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.adjusted_returns(stock(spark, root))
+
+
+def split_candidates(spark: SparkSession, root: str, threshold: float = 0.25) -> DataFrame:
+    return signals.split_candidates(stock(spark, root), threshold)

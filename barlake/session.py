@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -93,16 +92,3 @@ def checkpointed(df, eager: bool = True):
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     _checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)

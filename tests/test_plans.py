@@ -3,7 +3,6 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from barlake.operators import analytics
 from barlake.plans import jobs, lake_queries as lq
