@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.schemas import BARS, BAR_COLUMNS
@@ -30,10 +29,11 @@ def write_bars_per_symbol(bars: DataFrame, root: str) -> None:
     Folders are ``symbol=<SYMBOL>`` (Spark escapes characters that are unsafe
     in paths and restores them on read).  Rewriting replaces only the folders
     of symbols present in ``bars``; other symbols' folders stay as they are.
-    Rows are spread by (symbol, year) before the write, so one long or hot
-    history is written by several tasks instead of one.
+    Each symbol's rows go to one task, so every folder gets a single file;
+    merged bars hold one row per symbol and trading day, which bounds what a
+    task writes for one symbol.
     """
-    spread = bars.repartition("symbol", F.year("transaction_date"))
+    spread = bars.repartition("symbol").sortWithinPartitions("symbol", "transaction_date")
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

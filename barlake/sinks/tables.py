@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.schemas import BAR_COLUMNS, SYMBOL_MAX_LENGTH
 
@@ -40,12 +39,15 @@ def write_fact_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Replace a fact table's contents with ``df``, keeping the declared schema.
 
     The table is created first if absent.  The insert replaces every earlier
-    partition (a full refresh), and rows are spread by (symbol, year) so a
-    long or hot history is written by several tasks.
+    partition (a full refresh).  Each symbol's rows go to one task, so every
+    partition gets a single file; a fact table holds one row per symbol,
+    trading day and directory line, which bounds one symbol's share.
     """
     spark = df.sparkSession
     create_fact_table(spark, name, path)
-    ordered = df.select(BAR_COLUMNS).repartition("symbol", F.year("transaction_date"))
+    ordered = df.select(BAR_COLUMNS).repartition("symbol").sortWithinPartitions(
+        "symbol", "transaction_date"
+    )
     # A full refresh must drop partitions the new contents lack, which only a
     # static overwrite does; the session may default to dynamic overwrites.
     key = "spark.sql.sources.partitionOverwriteMode"

@@ -104,6 +104,7 @@ def stub_provider(symbol, period):
 
 
 def test_download_outcomes(spark, scratch_dir):
+    # A made-up directory of four symbols, one of them already stored.
     directory = spark.createDataFrame(
         [(i + 1, "Y", s, s, "Q", None, "N", 100.0, "N", None, s, s, "N") for i, s in enumerate(["AAA", "NONE", "ERR", "OLD"])],
         schemas.LISTINGS,
