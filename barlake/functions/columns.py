@@ -83,8 +83,8 @@ def volume_change_pct(
     """
     v, p = _col(volume), _col(previous)
     if mode == "truncated":
-        quotient = F.call_function("div", v - p, F.nullif(p, F.lit(0)))
-        value = (quotient * 100).cast("double")
+        quotient = F.call_function("div", F.try_subtract(v, p), F.nullif(p, F.lit(0)))
+        value = F.try_multiply(quotient, F.lit(100)).cast("double")
         return round_numeric(F.when(v.isNotNull(), value), 2)
     if mode == "exact":
         return round_numeric(exact_pct_change(v, p), 2)

@@ -58,7 +58,9 @@ def accepted_lines(staged: DataFrame) -> DataFrame:
     ).select(
         "transaction_date",
         *PRICE_COLUMNS,
-        F.col("volume").cast("bigint").alias("volume"),
+        # Volumes arrive as doubles; one that is NaN or out of range reads as
+        # null instead of failing the load (the bar contract check reports it).
+        F.col("volume").try_cast("bigint").alias("volume"),
         F.col("bar_symbol").alias("symbol"),
         "fetch_id",
         "fetched_at",

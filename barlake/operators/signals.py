@@ -53,7 +53,7 @@ def volume_spikes(stock: DataFrame, m: float = 3.0, lookback: int = 20) -> DataF
         F.avg("volume").over(prior).alias("avg_prev_20"),
         F.count(F.lit(1)).over(prior).alias("n_prev"),
     )
-    ratio = F.col("volume") / F.col("avg_prev_20")
+    ratio = F.try_divide(F.col("volume"), F.col("avg_prev_20"))
     return (
         seq.where(
             (F.col("n_prev") >= lookback)
@@ -134,11 +134,11 @@ def split_candidates(stock: DataFrame, threshold: float = 0.25) -> DataFrame:
     whose factor differs from the previous row's by more than ``threshold``
     (relative) are reported with both factors.
     """
-    factor = F.when(F.col("adj_close") != 0, F.col("close") / F.col("adj_close"))
+    factor = F.try_divide(F.col("close"), F.col("adj_close"))
     seq = stock.select("symbol", "transaction_date", factor.alias("factor")).withColumn(
         "previous_factor", F.lag("factor").over(series())
     )
-    change = F.col("factor") / F.col("previous_factor")
+    change = F.try_divide(F.col("factor"), F.col("previous_factor"))
     return (
         seq.where(
             F.col("factor").isNotNull()

@@ -20,7 +20,7 @@ keyed2 AS (
 ),
 accepted AS (
   SELECT parsed_date AS transaction_date, open, high, low, close, adj_close,
-         CAST(volume AS BIGINT) AS volume, bar_symbol AS symbol, fetch_id, fetched_at, source_file
+         TRY_CAST(volume AS BIGINT) AS volume, bar_symbol AS symbol, fetch_id, fetched_at, source_file
   FROM keyed2
   WHERE parsed_date IS NOT NULL AND bar_symbol IS NOT NULL
 ),

@@ -220,3 +220,15 @@ def test_trailing_periods(spark):
     assert span("max", dt.date(2024, 3, 31))[0] == dt.date(2023, 12, 31)
     with pytest.raises(ValueError):
         bar_ops.filter_period(bars, "7w", dt.date(2024, 3, 31))
+
+
+def test_unreadable_volumes_load_as_null(spark):
+    # Made-up staged lines whose volumes no whole-number column can hold.
+    rows = [
+        ("symbol_hist/AAA", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 1.0, float("nan"), "AAA", 1, dt.datetime(2024, 1, 3)),
+        ("symbol_hist/AAA", "2024-01-03", 1.0, 1.0, 1.0, 1.0, 1.0, 1e30, "AAA", 1, dt.datetime(2024, 1, 3)),
+    ]
+    staged = spark.createDataFrame(rows, schemas.PRICE_BARS)
+    assert [r.volume for r in bar_ops.load_bars(staged).collect()] == [None, None]
+    rules = sorted(r.rule for r in quality.bar_contract_violations(staged).collect())
+    assert rules == ["volume"]
