@@ -112,25 +112,12 @@ def refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 
     The download fills a new lake from this lake as the mirror; the load and
     the models read only what the earlier steps stored.  Returns one row per
-    stage output with its size.
+    stored output with its size.
     """
-    base = work_dir(spark, "refresh")
-    suffix = _unique_suffix()
-    cleaned, _ = jobs.extract_symbol_directory(read_listings(spark, root), f"{base}/directory")
-    directory = jobs.read_staged_directory(spark, f"{base}/directory", infer=False)
-    result = jobs.download_history(
-        spark, directory, None, jobs.table_provider(read_price_bars(spark, root)), f"{base}/lake"
-    )
-    tables = jobs.warehouse_tables(suffix=suffix)
-    jobs.load_warehouse_tables(
-        spark, directory, spark.read.parquet(result.staged_path), tables, f"{base}/warehouse"
-    )
-    models = jobs.build_analytics_models(
-        spark, spark.table(tables.stock), location=f"{base}/models", suffix=suffix
-    )
-    stages = (
-        spark.read.parquet(result.runs_path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("fetch_runs").alias("model"), "rows")
-        .unionByName(spark.table(tables.stock).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("stock_data").alias("model"), "rows"))
-        .unionByName(spark.table(tables.etf).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("etf_data").alias("model"), "rows"))
+    return jobs.run_refresh(
+        spark,
+        read_listings(spark, root),
+        jobs.table_provider(read_price_bars(spark, root)),
+        work_dir(spark, "refresh"),
+        suffix=_unique_suffix(),
     )
-    return stages.unionByName(models)

@@ -172,7 +172,9 @@ def download_history(
     )
     staged_path = f"{lake_root.rstrip('/')}/price_bars"
     lines.write.mode("append").parquet(staged_path)
-    requested = spark.read.parquet(runs_path).where(F.col("requested_at") == F.lit(run_at).cast("timestamp")).count()
+    requested = spark.read.parquet(runs_path).where(
+        F.col("requested_at") == F.lit(run_at).cast("timestamp")
+    ).count()
     return DownloadResult(staged_path, runs_path, requested)
 
 
@@ -287,3 +289,48 @@ def build_analytics_models(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --- the scheduled refresh ----------------------------------------------------------------
+
+
+def run_refresh(
+    spark: SparkSession,
+    listings: DataFrame,
+    provider,
+    root: str,
+    database: str | None = None,
+    suffix: str = "",
+    offset: int = 0,
+    limit: int | None = None,
+    period: str = "max",
+) -> DataFrame:
+    """One scheduled refresh: directory, download, warehouse load and models, in order.
+
+    Every step reads what the step before it stored under ``root``: the
+    staged directory CSV, the lake's staged lines (``root/lake``) and the
+    warehouse tables.  Symbols already in the lake are not downloaded again,
+    so a second run with nothing new fetches nothing and rebuilds the same
+    tables.  Returns one row per stored output with its row count.
+    """
+    base = root.rstrip("/")
+    extract_symbol_directory(listings, f"{base}/directory")
+    directory = read_staged_directory(spark, f"{base}/directory", infer=False)
+    lake = f"{base}/lake"
+    from barlake.sinks.buckets import read_table
+
+    stored = read_table(spark, f"{lake}/price_bars")
+    result = download_history(spark, directory, stored, provider, lake, offset, limit, period)
+    tables = warehouse_tables(database, suffix)
+    load_warehouse_tables(spark, directory, spark.read.parquet(result.staged_path), tables, f"{base}/warehouse")
+    models = build_analytics_models(
+        spark, spark.table(tables.stock), database, f"{base}/models", suffix=suffix
+    )
+
+    def size(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
+
+    stages = size("fetch_runs", spark.read.parquet(result.runs_path))
+    stages = stages.unionByName(size("stock_data", spark.table(tables.stock)))
+    stages = stages.unionByName(size("etf_data", spark.table(tables.etf)))
+    return stages.unionByName(models)

@@ -181,3 +181,24 @@ def test_bar_lake_rejects_a_header_of_the_wrong_layout(spark, scratch_dir):
         f.write("Open,Date,High,Low,Close,Adj Close,Volume,symbol\n1.0,2024-01-02,2.0,0.5,1.5,1.5,20,AAA\n")
     with pytest.raises(Exception):
         read_bar_lake(spark, root).collect()
+
+
+def test_second_refresh_fetches_nothing_and_rebuilds_the_same_tables(spark, scratch_dir):
+    # Made-up directory: one stock served by the stub provider, one symbol it
+    # has nothing for, one whose download fails.
+    listings = spark.createDataFrame(
+        [(i + 1, "Y", s, s, "Q", None, "N", 100.0, "N", None, s, s, "N") for i, s in enumerate(["AAA", "NONE", "ERR"])],
+        schemas.LISTINGS,
+    )
+    root = os.path.join(scratch_dir, "refresh")
+    suffix = "_" + uuid.uuid4().hex[:8]
+    first = {r.model: r.rows for r in jobs.run_refresh(spark, listings, stub_provider, root, suffix=suffix).collect()}
+    first_rows = spark_rows(spark.table(f"stock_data{suffix}"))
+    second = {r.model: r.rows for r in jobs.run_refresh(spark, listings, stub_provider, root, suffix=suffix).collect()}
+    assert first["stock_data"] == second["stock_data"] == 2
+    assert first["daily_stock_performance"] == second["daily_stock_performance"] == 2
+    assert spark_rows(spark.table(f"stock_data{suffix}")) == first_rows
+    # The second run requests only what is still missing: the empty and failed symbols.
+    runs = spark.read.parquet(os.path.join(root, "lake", "fetch_runs"))
+    assert runs.where(F.col("symbol") == "AAA").count() == 1
+    assert runs.where(F.col("symbol") == "ERR").count() == 2
