@@ -65,38 +65,49 @@ class DownloadResult:
     requested: int
 
 
-def table_provider(history: DataFrame):
+@dataclass
+class TableProvider:
     """A provider that serves history from another lake's staged lines.
 
     Used for backfills from a mirror: the fetch becomes a join of the
     requested symbols with ``history`` (staged lines with ``trade_date`` and
-    a symbol), run entirely in Spark.
+    a symbol), run entirely in Spark.  Symbols the mirror lacks come back
+    with status ``empty``.
     """
-    return ("table", history)
-
-
-def _fetch_from_table(symbols: DataFrame, history: DataFrame) -> DataFrame:
-    lines = bar_ops.with_bar_keys(history).where(F.col("bar_symbol").isNotNull())
-    got = lines.select(
-        F.col("bar_symbol").alias("symbol"),
-        F.col("trade_date").alias("Date"),
-        F.col("open").alias("Open"),
-        F.col("high").alias("High"),
-        F.col("low").alias("Low"),
-        F.col("close").alias("Close"),
-        F.col("adj_close").alias("Adj Close"),
-        F.col("volume").alias("Volume"),
-    )
-    wanted = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    found = got.join(wanted, "symbol", "inner").select(
-        "symbol", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("message"),
-        *[c.name for c in ingest.PROVIDER_SCHEMA.fields],
-    )
-    missing = wanted.join(got.select("symbol").distinct(), "symbol", "left_anti").select(
-        "symbol", F.lit("empty").alias("status"), F.lit(None).cast("string").alias("message"),
-        *[F.lit(None).cast(c.dataType).alias(c.name) for c in ingest.PROVIDER_SCHEMA.fields],
-    )
-    return found.unionByName(missing)
+
+    history: DataFrame
+
+    def fetch(self, symbols: DataFrame) -> DataFrame:
+        lines = bar_ops.with_bar_keys(self.history).where(F.col("bar_symbol").isNotNull())
+        got = lines.select(
+            F.col("bar_symbol").alias("symbol"),
+            F.col("trade_date").alias("Date"),
+            F.col("open").alias("Open"),
+            F.col("high").alias("High"),
+            F.col("low").alias("Low"),
+            F.col("close").alias("Close"),
+            F.col("adj_close").alias("Adj Close"),
+            F.col("volume").alias("Volume"),
+        )
+        wanted = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+        bar_columns = [c.name for c in ingest.PROVIDER_SCHEMA.fields]
+        found = got.join(wanted, "symbol", "inner").select(
+            "symbol",
+            F.lit("ok").alias("status"),
+            F.lit(None).cast("string").alias("message"),
+            *bar_columns,
+        )
+        missing = wanted.join(got.select("symbol").distinct(), "symbol", "left_anti").select(
+            "symbol",
+            F.lit("empty").alias("status"),
+            F.lit(None).cast("string").alias("message"),
+            *[F.lit(None).cast(c.dataType).alias(c.name) for c in ingest.PROVIDER_SCHEMA.fields],
+        )
+        return found.unionByName(missing)
+
+
+def table_provider(history: DataFrame) -> TableProvider:
+    return TableProvider(history)
 
 
 def download_history(
@@ -115,6 +126,8 @@ def download_history(
     The batch is ``limit`` request symbols from ``offset`` in directory order
     (all of them when ``limit`` is None or 0).  Symbols with anything in
     ``stored_lines`` are skipped, so a rerun fetches only what is missing.
+    ``provider`` is a per-symbol callable (see :func:`ingest.fetch_history`)
+    or a :class:`TableProvider`.
     Each fetched line is tagged with its symbol, attempt id and download time
     and appended under ``lake_root/price_bars``; one record per attempt goes
     to ``lake_root/fetch_runs``.  The provider's result is written once and
@@ -128,8 +141,8 @@ def download_history(
     else:
         todo = batch.where(F.col("symbol").isNotNull()).select("line_no", "symbol")
     todo = todo.select("symbol").distinct()
-    if isinstance(provider, tuple) and provider[0] == "table":
-        fetched = _fetch_from_table(todo, provider[1])
+    if isinstance(provider, TableProvider):
+        fetched = provider.fetch(todo)
     else:
         fetched = ingest.fetch_history(todo, provider, period)
 
