@@ -121,3 +121,53 @@ def refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:
         work_dir(spark, "refresh"),
         suffix=_unique_suffix(),
     )
+
+
+def extract_symbol_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Run the directory job: stage the cleaned directory as CSV and count its symbols.
+
+    Returns the cleaned lines the job staged.
+    """
+    cleaned, _ = jobs.extract_symbol_directory(read_listings(spark, root), work_dir(spark, "list-symbols"))
+    return cleaned
+
+
+def symbol_history(spark: SparkSession, root: str, symbol: str = "AAPL") -> DataFrame:
+    """Rebuild the single-symbol model as a table and read it back."""
+    from barlake.operators import analytics
+
+    name = f"symbol_history{_unique_suffix()}"
+    table_sinks.materialize(
+        analytics.symbol_history(lq.stock(spark, root), symbol), name, work_dir(spark, "symbol-history")
+    )
+    return spark.table(name)
+
+
+def _loaded_lake(spark: SparkSession, root: str):
+    """Merge every staged line into a new bars store, then rerun the same load.
+
+    The rerun finds every delivery in the ledger and changes nothing.
+    """
+    from barlake.operators import incremental
+
+    lake = incremental.IncrementalLake(work_dir(spark, "bars-store"), buckets=16)
+    directory = lq.cleaned_directory(spark, root)
+    staged = read_price_bars(spark, root)
+    incremental.apply_deliveries(spark, lake, staged, directory, models=())
+    incremental.apply_deliveries(spark, lake, staged, directory, models=())
+    return lake
+
+
+def load_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the staged lines into a stored bars table and read the table back."""
+    from barlake.operators import incremental
+
+    return incremental.read_store(spark, _loaded_lake(spark, root))
+
+
+def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Run the bar load and read back the lines it set aside, with their reasons."""
+    from barlake.operators import incremental
+
+    lake = _loaded_lake(spark, root)
+    return spark.read.parquet(lake.quarantine).select(*schemas.STAGED_COLUMNS, "reason")

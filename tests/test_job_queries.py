@@ -49,3 +49,13 @@ def test_models_have_the_batch_sizes(spark, root):
     sizes = {r.model: r.rows for r in jq.build_analytics_models(spark, root).collect()}
     assert sizes["daily_stock_performance"] == lq.stock_data(spark, root).count()
     assert sizes["monthly_summary"] == lq.monthly_summary(spark, root).count()
+
+
+def test_stored_load_and_quarantine_equal_the_batch_queries(spark, root):
+    assert spark_rows(jq.load_bars(spark, root)) == spark_rows(lq.load_bars(spark, root))
+    assert spark_rows(jq.quarantine_bad_bars(spark, root)) == spark_rows(lq.quarantine_bad_bars(spark, root))
+
+
+def test_directory_job_and_symbol_model(spark, root):
+    assert spark_rows(jq.extract_symbol_directory(spark, root)) == spark_rows(lq.extract_symbol_directory(spark, root))
+    assert spark_rows(jq.symbol_history(spark, root, "QVX")) == spark_rows(lq.symbol_history(spark, root, "QVX"))
