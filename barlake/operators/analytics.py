@@ -167,3 +167,21 @@ def adjusted_returns(stock: DataFrame) -> DataFrame:
         "previous_adj_close",
         round_numeric(exact_pct_change("adj_close", "previous_adj_close"), 2).alias("return_pct"),
     )
+
+
+def rolling_volatility(stock: DataFrame, window: int = 20) -> DataFrame:
+    """Per bar: sample standard deviation of the last ``window`` adjusted returns.
+
+    The frame is this row and the ``window - 1`` rows before it of the same
+    symbol; missing returns take a slot but are not counted, and the value
+    is null until the frame holds two returns.  It shares the symbol series'
+    single shuffle and sort with the returns it is computed from.
+    """
+    returns = adjusted_returns(stock).withColumn("r", F.col("return_pct").cast("double"))
+    frame = series().rowsBetween(-(window - 1), 0)
+    return returns.select(
+        "symbol",
+        "transaction_date",
+        "return_pct",
+        F.stddev_samp("r").over(frame).alias(f"volatility_{window}"),
+    )

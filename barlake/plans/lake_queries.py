@@ -309,3 +309,7 @@ def adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def split_candidates(spark: SparkSession, root: str, threshold: float = 0.25) -> DataFrame:
     return signals.split_candidates(stock(spark, root), threshold)
+
+
+def rolling_volatility(spark: SparkSession, root: str, window: int = 20) -> DataFrame:
+    return analytics.rolling_volatility(stock(spark, root), window)

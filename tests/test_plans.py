@@ -59,3 +59,18 @@ def test_models_read_bucketed_stock_without_shuffle(spark, sf001, scratch_dir):
 def test_top_k_per_month_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(lq.largest_daily_moves(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
+    from barlake.operators import incremental
+    from barlake.sources.tables import read_price_bars
+
+    lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"), buckets=8)
+    staged = read_price_bars(spark, sf001)
+    incremental.initialize(spark, lake, staged, lq.cleaned_directory(spark, sf001))
+    one_symbol = lq.accepted(spark, sf001).where("symbol = 'QVX'").limit(1)
+    plan = plan_of(incremental._store_rows_for(spark, lake, one_symbol))
+    # One touched bucket plans as an equality, several as IN.
+    scan = next(line for line in plan.split("\n") if "FileScan" in line and "/bars]" in line)
+    assert "PartitionFilters: [isnotnull(bucket" in scan
+    assert " IN (" in scan or "(bucket#" in scan and " = " in scan

@@ -69,3 +69,29 @@ def test_quantiles_within_rank_error(spark, root):
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             assert ranks, (symbol, q, got)
             assert min(abs(r - exact_rank) for r in ranks) <= tol, (symbol, q)
+
+
+def test_rolling_volatility_matches_brute_force(spark, root):
+    import statistics
+
+    got = {}
+    for r in lq.rolling_volatility(spark, root).collect():
+        got.setdefault((r.symbol, r.transaction_date), []).append(r.volatility_20)
+    series = {}
+    for r in lq.adjusted_returns(spark, root).collect():
+        value = None if r.return_pct is None else float(r.return_pct)
+        series.setdefault(r.symbol, []).append((r.transaction_date, value))
+    checked = 0
+    for symbol, rows in series.items():
+        # Rows sharing a day are identical copies, so any order among them works.
+        rows.sort(key=lambda x: x[0])
+        for i, (day, _) in enumerate(rows):
+            window = [v for _, v in rows[max(0, i - 19): i + 1] if v is not None]
+            want = statistics.stdev(window) if len(window) >= 2 else None
+            have = got[(symbol, day)]
+            if want is None:
+                assert None in have, (symbol, day)
+            else:
+                assert any(h is not None and h == pytest.approx(want, rel=1e-9, abs=1e-12) for h in have), (symbol, day)
+            checked += 1
+    assert checked > 0
