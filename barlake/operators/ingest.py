@@ -175,3 +175,35 @@ def fetch_history(
     n = parallelism or symbols.sparkSession.sparkContext.defaultParallelism
     spread = symbols.select("symbol").where(F.col("symbol").isNotNull()).repartition(n, "symbol")
     return spread.mapInPandas(_fetch_partition(provider, period), FETCH_RESULT_SCHEMA)
+
+
+def fetch_log_consistency(runs: DataFrame, staged: DataFrame) -> DataFrame:
+    """Disagreements between the attempt log and the staged lines, per attempt id.
+
+    ``ok_without_lines``: an attempt logged ``ok`` whose id tags no staged
+    line.  ``lines_without_attempt``: staged lines tagged with an id the log
+    does not have.  ``lines_from_failed_attempt``: staged lines tagged with
+    an attempt logged ``error`` or ``empty``.  Lines are first counted per
+    attempt id (combined map-side), so the comparison joins two tables with
+    one row per attempt.
+    """
+    lines = staged.where(F.col("fetch_id").isNotNull()).groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("symbol").alias("line_symbol")
+    )
+    log = runs.select("fetch_id", "symbol", "status")
+    both = log.join(lines, "fetch_id", "full")
+    issue = (
+        F.when(F.col("status").isNull(), F.lit("lines_without_attempt"))
+        .when((F.col("status") == "ok") & F.col("lines").isNull(), F.lit("ok_without_lines"))
+        .when(F.col("status").isin("error", "empty") & F.col("lines").isNotNull(), F.lit("lines_from_failed_attempt"))
+    )
+    return (
+        both.withColumn("issue", issue)
+        .where(F.col("issue").isNotNull())
+        .select(
+            "fetch_id",
+            F.coalesce("symbol", "line_symbol").alias("symbol"),
+            "issue",
+            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        )
+    )

@@ -313,3 +313,7 @@ def split_candidates(spark: SparkSession, root: str, threshold: float = 0.25) ->
 
 def rolling_volatility(spark: SparkSession, root: str, window: int = 20) -> DataFrame:
     return analytics.rolling_volatility(stock(spark, root), window)
+
+
+def fetch_log_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.fetch_log_consistency(read_fetch_runs(spark, root), read_price_bars(spark, root))

@@ -232,3 +232,24 @@ def test_unreadable_volumes_load_as_null(spark):
     assert [r.volume for r in bar_ops.load_bars(staged).collect()] == [None, None]
     rules = sorted(r.rule for r in quality.bar_contract_violations(staged).collect())
     assert rules == ["volume"]
+
+
+def test_fetch_log_consistency_finds_each_kind(spark):
+    from barlake.operators.ingest import fetch_log_consistency
+
+    # A made-up attempt log and staged lines that disagree in every way.
+    t = dt.datetime(2024, 1, 1)
+    runs = spark.createDataFrame(
+        [(1, "AAA", "max", t, "ok", None), (2, "BBB", "max", t, "ok", None),
+         (3, "CCC", "max", t, "error", "made-up failure")],
+        schemas.FETCH_RUNS,
+    )
+    line = ("symbol_hist/{0}", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, "{0}")
+    staged = spark.createDataFrame(
+        [tuple(v.format(s) if isinstance(v, str) else v for v in line) + (i, t) for s, i in
+         [("AAA", 1), ("CCC", 3), ("CCC", 3), ("DDD", 4)]],
+        schemas.PRICE_BARS,
+    )
+    got = sorted(tuple(r) for r in fetch_log_consistency(runs, staged).collect())
+    assert got == [(2, "BBB", "ok_without_lines", 0), (3, "CCC", "lines_from_failed_attempt", 2),
+                   (4, "DDD", "lines_without_attempt", 1)]
