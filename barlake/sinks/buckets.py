@@ -5,9 +5,9 @@ table.  Keeping the table partitioned by ``bucket = pmod(xxhash64(key), n)``
 lets a writer rewrite only the buckets a batch touches: it reads those
 buckets (partition pruning skips the rest), combines them with the batch,
 checkpoints the result to cut its lineage from the files it is about to
-replace, and writes it back with dynamic partition overwrite.  Rewriting a
-bucket with the same input gives the same rows, so a retried or replayed
-batch leaves the table as one run would.
+replace (a new table has none), and writes it back with dynamic partition
+overwrite.  Rewriting a bucket with the same input gives the same rows, so a
+retried or replayed batch leaves the table as one run would.
 """
 
 from __future__ import annotations
@@ -60,7 +60,10 @@ def rewrite_buckets(
         return
     current = read_table(spark, path)
     existing = current.where(F.col(BUCKET).isin(buckets)) if current is not None else None
-    fresh = checkpointed(combine(existing, updates))
+    fresh = combine(existing, updates)
+    if current is not None:
+        # The new contents are computed from the files they replace.
+        fresh = checkpointed(fresh)
     (
         fresh.repartition(BUCKET)
         .write.mode("overwrite")
@@ -106,8 +109,8 @@ def replace_keys(
             kept = existing.join(
                 tagged_touched.drop(BUCKET), drop_condition(existing, tagged_touched), "left_anti"
             )
-        fresh = kept.unionByName(tagged_rows.select(kept.columns))
-    fresh = checkpointed(fresh)
+        # The new contents are computed from the files they replace.
+        fresh = checkpointed(kept.unionByName(tagged_rows.select(kept.columns)))
     (
         fresh.repartition(BUCKET)
         .write.mode("overwrite")
