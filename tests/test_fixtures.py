@@ -253,3 +253,13 @@ def test_fetch_log_consistency_finds_each_kind(spark):
     got = sorted(tuple(r) for r in fetch_log_consistency(runs, staged).collect())
     assert got == [(2, "BBB", "ok_without_lines", 0), (3, "CCC", "lines_from_failed_attempt", 2),
                    (4, "DDD", "lines_without_attempt", 1)]
+
+
+def test_positions_follow_order_across_many_partitions(spark):
+    from barlake.operators.directory import ordered_positions
+
+    # Made-up line numbers with gaps, scattered over many partitions.
+    keys = [i * 7 + (i % 3) for i in range(2000)]
+    df = spark.createDataFrame([(k,) for k in keys], "line_no long").repartition(13).orderBy(F.rand(3))
+    got = {r.line_no: r.position for r in ordered_positions(df, "line_no", partitions=11).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
