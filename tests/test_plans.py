@@ -74,3 +74,19 @@ def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
     scan = next(line for line in plan.split("\n") if "FileScan" in line and "/bars]" in line)
     assert "PartitionFilters: [isnotnull(bucket" in scan
     assert " IN (" in scan or "(bucket#" in scan and " = " in scan
+
+
+def test_broadcast_only_within_the_row_bound(spark, sf001):
+    from barlake.operators.facts import broadcast_if_bounded
+
+    bars = lq.merged_bars(spark, sf001)
+    keys = lq.cleaned_directory(spark, sf001).select("symbol").where("symbol IS NOT NULL")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_of(bars.join(broadcast_if_bounded(keys, max_rows=1_000), "symbol"))
+        large = plan_of(bars.join(broadcast_if_bounded(keys, max_rows=1), "symbol"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
