@@ -162,6 +162,10 @@ def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_symbols(spark: SparkSession, root: str, as_of=None, d: int = 7) -> DataFrame:
+    if as_of is None:
+        # Every accepted (symbol, day) survives the merge, so the newest
+        # accepted day is the newest merged day, found without the merge.
+        as_of = accepted(spark, root).agg(F.max("transaction_date")).first()[0]
     return monitoring.stale_symbols(merged_bars(spark, root), cleaned_directory(spark, root), as_of, d)
 
 
