@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.ngram_join import near_duplicates
+from barlake.llm.packing import pack_documents
 from barlake.llm.quality import score_quality
 from barlake.llm.substring_dedup import remove_repeated_passages
 from barlake.llm.toxicity import score_toxicity
@@ -42,3 +45,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labels = _table(spark, root, "labels").where(fold != 0).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     return score_toxicity(docs, labels).select(
         "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, root, "documents"), path)
