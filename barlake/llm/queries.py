@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.line_dedup import deduplicate_lines
 from barlake.llm.ngram_join import near_duplicates
 from barlake.llm.packing import pack_documents
 from barlake.llm.quality import score_quality
@@ -51,3 +52,9 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
     """Every document's place in training sequences of 4096 tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(_table(spark, root, "documents"), path)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with one occurrence of each line left in the corpus."""
+    kept = deduplicate_lines(_table(spark, root, "documents"))
+    return kept.select("doc_id", "text", "n_lines", "n_lines_removed")
