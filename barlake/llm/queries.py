@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.decontamination import find_benchmark_items
 from barlake.llm.line_dedup import deduplicate_lines
 from barlake.llm.ngram_join import near_duplicates
 from barlake.llm.packing import pack_documents
@@ -58,3 +59,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Every document with one occurrence of each line left in the corpus."""
     kept = deduplicate_lines(_table(spark, root, "documents"))
     return kept.select("doc_id", "text", "n_lines", "n_lines_removed")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the item."""
+    return find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
