@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.decontamination import find_benchmark_items
@@ -14,6 +14,7 @@ from barlake.llm.packing import pack_documents
 from barlake.llm.quality import score_quality
 from barlake.llm.substring_dedup import remove_repeated_passages
 from barlake.llm.toxicity import score_toxicity
+from barlake.llm.vector_search import top_inner_products
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +65,16 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the item."""
     return find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def _whole(x: Column) -> Column:
+    """256 times a component as a whole number, null if it is not finite."""
+    return F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, by whole-number inner product, of every fiftieth embedding."""
+    vectors = _table(spark, root, "embeddings").select(
+        "vec_id", F.transform("embedding", _whole).alias("embedding"))
+    found = top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    return found.withColumn("score", F.col("score").cast("long"))
