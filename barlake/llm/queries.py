@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.decontamination import find_benchmark_items
+from barlake.llm.html_extraction import extract_main_text
 from barlake.llm.line_dedup import deduplicate_lines
 from barlake.llm.ngram_join import near_duplicates
 from barlake.llm.packing import pack_documents
@@ -78,3 +79,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", F.transform("embedding", _whole).alias("embedding"))
     found = top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
