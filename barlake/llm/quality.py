@@ -82,11 +82,14 @@ def _fit(sample: pa.Table) -> bytes:
     if not len(sample):
         return np.zeros(size, np.float32).tobytes()
     texts = sample["text"].combine_chunks()
-    rows: list[tuple[list, list]] = [([np.array([size - 1])], [np.ones(1)]) for _ in range(len(texts))]
-    for features, starts in _ngrams(texts):
-        for (found, values), lo, hi in zip(rows, starts[:-1], starts[1:], strict=True):
-            at, counts = np.unique(features[lo:hi], return_counts=True)
-            found.append(at)
-            values.append(counts / np.sqrt(max(hi - lo, 1)))
-    examples = [(np.concatenate(at), np.concatenate(values)) for at, values in rows]
+    examples = []
+    for first in range(0, len(texts), _BATCH_TEXTS):
+        part = texts.slice(first, _BATCH_TEXTS)
+        rows: list[tuple[list, list]] = [([[size - 1]], [[1]]) for _ in range(len(part))]
+        for features, starts in _ngrams(part):
+            for (found, values), lo, hi in zip(rows, starts[:-1], starts[1:], strict=True):
+                at, counts = np.unique(features[lo:hi], return_counts=True)
+                found.append(at)
+                values.append(counts / np.sqrt(max(hi - lo, 1)))
+        examples += [(np.concatenate(at, dtype=np.int32), np.concatenate(values, dtype=np.float32)) for at, values in rows]
     return train_ftrl(examples, sample["label"].to_numpy(), size).astype(np.float32).tobytes()

@@ -67,6 +67,10 @@ def _term_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), PUNCTUATION, PREFIXES)
 
 
+def _batches(texts: pa.Array):
+    return (texts.slice(i, _BATCH_TEXTS) for i in range(0, len(texts), _BATCH_TEXTS))
+
+
 class _Terms:
     """A sorted list of term hashes with a bitmap that rules most words out."""
 
@@ -75,6 +79,12 @@ class _Terms:
         self.near = np.zeros(1 << _FILTER_BITS, bool)
         self.near[hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def found_in_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`found`, a few texts at a time."""
+        parts = [self.found(part) for part in _batches(texts)]
+        owners = [owner + i * _BATCH_TEXTS for i, (owner, _) in enumerate(parts)]
+        return np.concatenate(owners), np.concatenate([term for _, term in parts])
+
     def found(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct pair of a text and a term that it holds."""
         hashes, firsts = _term_hashes(texts)
@@ -93,7 +103,7 @@ def _fit(sample: pa.Table) -> bytes:
     hashes, kinds = _telling_terms(texts, labels)
     if not len(hashes):
         return _model(np.zeros(1, np.uint64), np.array([-30.0]))
-    owner, term = _Terms(hashes).found(texts)
+    owner, term = _Terms(hashes).found_in_all(texts)
     votes = np.zeros((len(texts), VOTERS * (1 + len(PREFIXES))), bool)
     voter = kinds * VOTERS + (mix(hashes) % np.uint64(VOTERS)).astype(np.int64)
     votes[owner, voter[term]] = True
@@ -122,26 +132,24 @@ def _telling_terms(texts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     clean ones, and so many toxic texts that not one term would have them all
     by chance.
     """
-    hashes, firsts = _term_hashes(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(firsts)).astype(np.int64)
     found, kinds = [], []
-    n_toxic, n_clean = labels.sum(), (~labels).sum()
-    toxic_words = labels[owner]
-    for kind, row in enumerate(hashes):
+    share = labels.mean() if len(labels) else 0
+    for kind in range(1 + len(PREFIXES)):
+        rows = list(_different_terms(texts, kind))
         # Only terms of toxic texts can qualify, so the others need no count.
-        terms = np.unique(row[toxic_words])
-        if not len(terms):
+        known = [row for row, label in zip(rows, labels, strict=True) if label]
+        if not known:
             continue
-        at = np.minimum(np.searchsorted(terms, row), len(terms) - 1)
-        known = terms[at] == row
-        pairs = np.unique(at[known] * len(texts) + owner[known])
-        term, text = np.divmod(pairs, len(texts))
-        toxic = np.bincount(term, labels[text], len(terms))
-        clean = np.bincount(term, ~labels[text], len(terms))
+        terms, toxic = np.unique(np.concatenate(known), return_counts=True)
+        clean = np.zeros(len(terms))
+        for row, label in zip(rows, labels, strict=True):
+            if not label and len(terms):
+                at = np.minimum(np.searchsorted(terms, row), len(terms) - 1)
+                clean[at[terms[at] == row]] += 1
         least, often = 3, np.sort(toxic + clean)
-        while (len(often) - np.searchsorted(often, least)) * labels.mean() ** (least - 1) > 1:
+        while (len(often) - np.searchsorted(often, least)) * share ** (least - 1) > 1:
             least += 1
-        keep = (toxic >= least) & (toxic / n_toxic >= 100 * clean / max(n_clean, 1))
+        keep = (toxic >= least) & (toxic / labels.sum() >= 100 * clean / max((~labels).sum(), 1))
         found.append(terms[keep])
         kinds.append(np.full(keep.sum(), kind))
     if not found:
@@ -151,6 +159,14 @@ def _telling_terms(texts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], kinds[order]
 
 
+def _different_terms(texts: pa.Array, kind: int):
+    """The different terms of one kind in each text."""
+    for part in _batches(texts):
+        hashes, firsts = _term_hashes(part)
+        for lo, hi in zip(firsts[:-1], firsts[1:], strict=True):
+            yield np.unique(hashes[kind, lo:hi])
+
+
 def label_model(votes: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
     """Posterior probability of label 1 for each row of votes, without labels.
 
