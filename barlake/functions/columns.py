@@ -39,8 +39,21 @@ def round_numeric(x: ColumnLike, scale: int = 2) -> Column:
     zero.  So 1.0049999999999997 becomes 1.01, where a plain binary rounding
     would give 1.0.  NaN, infinities and magnitudes from 1e20 give null.
     """
-    as_text = F.format_string("%.14e", _col(x))
-    as_decimal = as_text.try_cast("decimal(38,18)")
+    x = _col(x).cast("double")
+    exponent = F.substring_index(F.format_string("%.14e", x), "e", -1).try_cast("int")
+    # format_number rounds the exact binary value, a tie to the even digit.
+    places = F.greatest(F.lit(0), F.least(F.lit(20), 14 - exponent))
+    digits = F.call_function("format_number", x, places)
+    small = F.replace(digits, F.lit(","), F.lit("")).try_cast("decimal(38,18)")
+    # From 1e15 on, 15 digits end above the units: take the exact whole value
+    # in two parts and round that.
+    high = F.floor(x / 2.0**32)
+    whole = (high.cast("decimal(20,0)") * F.lit(2**32).cast("decimal(10,0)")).cast("decimal(30,3)") + (
+        x - high * 2.0**32).cast("decimal(14,3)")
+    large = F.when(exponent == 15, F.bround(whole, -1))
+    for power in range(16, 20):
+        large = large.when(exponent == power, F.bround(whole, 14 - power))
+    as_decimal = F.when(exponent < 15, small).otherwise(large.cast("decimal(38,18)"))
     return F.round(as_decimal, scale).cast(f"decimal(38,{scale})")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import security_class
+from barlake.session import checkpointed
 
 
 def drop_test_issues(listings: DataFrame) -> DataFrame:
@@ -42,10 +43,12 @@ def ordered_positions(df: DataFrame, order_col: str, partitions: int | None = No
     The rows are range-partitioned on ``order_col`` and numbered within each
     partition; each partition's starting offset comes from a running sum
     over the per-partition counts, a table with one row per partition that
-    is broadcast back.  No step gathers the rows into a single task.
+    is broadcast back.  No step gathers the rows into a single task.  The
+    partitioned rows are checkpointed: range bounds come from a sample, so
+    numbers and counts must not each partition the rows anew.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    ranged = checkpointed(df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
     )

@@ -150,7 +150,14 @@ def _fetch_partition(provider: Provider, period: str):
                 if frame is None or len(frame) == 0:
                     yield pd.DataFrame([[symbol, "empty", None] + [None] * len(bar_columns)], columns=columns)
                     continue
-                out = frame.reindex(columns=bar_columns).copy()
+                if "Date" not in frame.columns:  # frames may hold their dates in the index
+                    frame = frame.rename_axis("Date").reset_index()
+                lacking = [c for c in bar_columns if c not in frame.columns]
+                if lacking:
+                    message = f"no column {', '.join(lacking)}"
+                    yield pd.DataFrame([[symbol, "error", message] + [None] * len(bar_columns)], columns=columns)
+                    continue
+                out = frame[bar_columns].copy()
                 out["Date"] = out["Date"].astype(str)
                 out.insert(0, "message", None)
                 out.insert(0, "status", "ok")

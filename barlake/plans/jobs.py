@@ -77,17 +77,24 @@ class TableProvider:
 
     history: DataFrame
 
-    def fetch(self, symbols: DataFrame) -> DataFrame:
-        lines = bar_ops.with_bar_keys(self.history).where(F.col("bar_symbol").isNotNull())
-        got = lines.select(
-            F.col("bar_symbol").alias("symbol"),
-            F.col("trade_date").alias("Date"),
+    def fetch(self, symbols: DataFrame, period: str = "max") -> DataFrame:
+        """One line per requested symbol and day of ``period``, as last delivered.
+
+        The period ends on the newest day that the mirror holds.
+        """
+        bars = bar_ops.load_bars(self.history)
+        if period != "max":
+            newest = bars.agg(F.max("transaction_date")).first()[0]
+            bars = bar_ops.filter_period(bars, period, newest) if newest else bars
+        got = bars.select(
+            "symbol",
+            F.col("transaction_date").cast("string").alias("Date"),
             F.col("open").alias("Open"),
             F.col("high").alias("High"),
             F.col("low").alias("Low"),
             F.col("close").alias("Close"),
             F.col("adj_close").alias("Adj Close"),
-            F.col("volume").alias("Volume"),
+            F.col("volume").cast("double").alias("Volume"),
         )
         wanted = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
         bar_columns = [c.name for c in ingest.PROVIDER_SCHEMA.fields]
@@ -142,7 +149,7 @@ def download_history(
         todo = batch.where(F.col("symbol").isNotNull()).select("line_no", "symbol")
     todo = todo.select("symbol").distinct()
     if isinstance(provider, TableProvider):
-        fetched = provider.fetch(todo)
+        fetched = provider.fetch(todo, period)
     else:
         fetched = ingest.fetch_history(todo, provider, period)
 
