@@ -28,7 +28,9 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
         yield pa.RecordBatch.from_pydict({"model": pa.array([model], pa.binary())})
 
     narrow = sample.select(F.col("id").cast("long"), F.col("text").cast("string"), F.col("label").cast("double"))
-    return bytes(narrow.repartition(1).mapInArrow(run, "model binary").first()[0])
+    found = narrow.repartition(1).mapInArrow(run, "model binary").first()
+    # Spark starts no task for a sample that it knows to be empty.
+    return bytes(found[0]) if found else fit(_SAMPLE.empty_table())
 
 
 _SAMPLE = pa.schema([("id", pa.int64()), ("text", pa.string()), ("label", pa.float64())])
