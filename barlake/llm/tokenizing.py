@@ -10,7 +10,8 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_KEPT_WORDS = 1_000_000
+# Words kept by a worker, about 200 bytes each, twice.
+_KEPT_WORDS = 400_000
 
 
 class WordIds(dict):
