@@ -1,8 +1,9 @@
 """Incremental refresh of the bars store and the models built on it.
 
-New deliveries are applied once: a ledger records each delivery (object,
-attempt id, download time) that was merged, and a rerun skips them.  Only
-what new deliveries touch is recomputed:
+Deliveries are applied once: a ledger records each delivery (object, attempt
+id, download time) with the number and a digest of the lines merged, and a
+rerun skips those it finds unchanged.  A delivery that has gained lines since
+is applied again.  Only what new deliveries touch is recomputed:
 
 * the bars store rewrites the hash buckets of the symbols delivered;
 * the monthly summary recomputes the (symbol, month) pairs delivered;
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import month_start
 from barlake.operators import analytics, bars as bar_ops, facts
-from barlake.schemas import BAR_COLUMNS
+from barlake.schemas import BAR_COLUMNS, STAGED_COLUMNS
 from barlake.sinks.buckets import (
     BUCKET,
     bucket_of,
@@ -50,7 +51,7 @@ class IncrementalLake:
 
     @property
     def ledger(self) -> str:
-        return f"{self.root.rstrip('/')}/applied_deliveries"
+        return f"{self.root.rstrip('/')}/delivery_ledger"
 
     @property
     def quarantine(self) -> str:
@@ -65,23 +66,35 @@ class IncrementalLake:
         return f"{self.root.rstrip('/')}/moving_averages"
 
 
+def delivery_contents(staged: DataFrame) -> DataFrame:
+    """Each delivery with the number of its lines and a digest of them, whatever their order."""
+    digest = F.sum(F.xxhash64(*STAGED_COLUMNS).cast("decimal(20,0)"))
+    return staged.groupBy(DELIVERY_KEY).agg(F.count("*").alias("lines"), digest.alias("digest"))
+
+
 def unapplied(spark: SparkSession, lake: IncrementalLake, staged: DataFrame) -> DataFrame:
-    """Staged lines whose delivery is not in the ledger yet."""
+    """Staged lines of deliveries that the ledger lacks or knows with other lines."""
     ledger = read_table(spark, lake.ledger)
     if ledger is None:
         return staged
-    cond = [staged[c].eqNullSafe(ledger[c]) for c in DELIVERY_KEY]
-    return staged.join(facts.broadcast_if_bounded(ledger), cond, "left_anti")
+    contents = delivery_contents(staged)
+    new = contents.join(ledger, [contents[c].eqNullSafe(ledger[c]) for c in contents.columns], "left_anti")
+    return staged.join(new, [staged[c].eqNullSafe(new[c]) for c in DELIVERY_KEY], "left_semi")
 
 
-def record_applied(spark: SparkSession, lake: IncrementalLake, staged: DataFrame) -> None:
-    """Add the deliveries of ``staged`` to the ledger."""
-    deliveries = staged.select(DELIVERY_KEY).distinct()
-    ledger = read_table(spark, lake.ledger)
-    if ledger is not None:
-        cond = [deliveries[c].eqNullSafe(ledger[c]) for c in DELIVERY_KEY]
-        deliveries = deliveries.join(ledger, cond, "left_anti")
-    deliveries.write.mode("append").parquet(lake.ledger)
+def read_quarantine(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
+    """The rejected lines of all deliveries applied, with the reason.
+
+    A delivery applied again, after a stop or because it has gained lines,
+    leaves its rejected lines in the folders of both runs.  A line therefore
+    counts as often as in the run that holds most copies of it.
+    """
+    line = [*STAGED_COLUMNS, "reason"]
+    per_run = spark.read.parquet(lake.quarantine).groupBy(*line, "run").agg(F.count("*").alias("copies"))
+    return (
+        per_run.groupBy(*line).agg(F.max("copies").alias("copies"))
+        .select(*line, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
+    )
 
 
 def merge_into_store(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> None:
@@ -156,8 +169,8 @@ def apply_deliveries(
 ) -> int:
     """Apply new staged deliveries to the store and the chosen models.
 
-    Deliveries already in the ledger are skipped.  Rejected lines are
-    appended to the quarantine.  Returns the number of staged lines applied.
+    Deliveries that the ledger knows with the same lines are skipped.
+    Rejected lines go to the quarantine (:func:`read_quarantine`).  Returns the number of staged lines applied.
     """
     # New lines and their accepted part are each read several times below;
     # their lineage is only the staged input and the ledger, which the
@@ -168,16 +181,17 @@ def apply_deliveries(
         new.unpersist()
         return 0
     accepted = bar_ops.accepted_lines(new).persist()
-    # The quarantine folder of a set of deliveries is named by a hash of
-    # their keys, so re-applying the same deliveries rewrites the same folder.
-    run_key = new.select(F.xxhash64(*DELIVERY_KEY).alias("h")).distinct().agg(F.bit_xor("h")).first()[0]
+    contents = delivery_contents(new)
+    # The quarantine folder of a run is named by a hash of what it applies,
+    # so applying the same lines again rewrites the same folder.
+    run_key = contents.agg(F.bit_xor(F.xxhash64(*contents.columns))).first()[0]
     bar_ops.rejected_lines(new).write.mode("overwrite").parquet(f"{lake.quarantine}/run={run_key}")
     merge_into_store(spark, lake, accepted)
     if "monthly_summary" in models:
         refresh_monthly_summary(spark, lake, directory, accepted)
     if "moving_averages" in models:
         refresh_moving_averages(spark, lake, directory, accepted)
-    record_applied(spark, lake, new)
+    contents.write.mode("append").parquet(lake.ledger)
     accepted.unpersist()
     new.unpersist()
     return count
@@ -200,7 +214,7 @@ def initialize(spark: SparkSession, lake: IncrementalLake, staged: DataFrame, di
     ]:
         frame.withColumn(BUCKET, tag).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     bar_ops.rejected_lines(staged).write.mode("overwrite").parquet(f"{lake.quarantine}/run=initial")
-    staged.select(DELIVERY_KEY).distinct().write.mode("overwrite").parquet(lake.ledger)
+    delivery_contents(staged).write.mode("overwrite").parquet(lake.ledger)
 
 
 def read_monthly_summary(spark: SparkSession, lake: IncrementalLake) -> DataFrame:

@@ -170,4 +170,4 @@ def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
     from barlake.operators import incremental
 
     lake = _loaded_lake(spark, root)
-    return spark.read.parquet(lake.quarantine).select(*schemas.STAGED_COLUMNS, "reason")
+    return incremental.read_quarantine(spark, lake)

@@ -110,3 +110,30 @@ def test_incremental_refresh_equals_full_build(spark, staged, directory, scratch
     assert spark_rows(incremental.read_monthly_summary(spark, lake)) == spark_rows(analytics.monthly_summary(stock))
     assert spark_rows(incremental.read_moving_averages(spark, lake)) == spark_rows(analytics.moving_averages(stock))
     assert spark_rows(incremental.read_store(spark, lake)) == spark_rows(bar_ops.load_bars(staged))
+
+
+def test_delivery_staged_in_two_parts_is_loaded_whole(spark, staged, directory, scratch_dir):
+    lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"), buckets=4)
+    part = staged.where("trade_date < '2024-01-20' or trade_date = 'Date'")
+    for now in (part, staged):
+        assert incremental.apply_deliveries(spark, lake, now, directory, models=()) > 0
+        assert incremental.apply_deliveries(spark, lake, now, directory, models=()) == 0
+        assert spark_rows(incremental.read_store(spark, lake)) == spark_rows(bar_ops.load_bars(now))
+        assert spark_rows(incremental.read_quarantine(spark, lake)) == spark_rows(bar_ops.rejected_lines(now))
+
+
+def test_stop_before_the_ledger_is_written_repeats_no_rejected_line(spark, staged, directory, scratch_dir, monkeypatch):
+    lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"), buckets=4)
+    # A stray header line delivered twice counts twice.
+    staged = staged.union(staged.where("trade_date = 'Date'"))
+
+    def stop(*_):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "merge_into_store", stop)
+        with pytest.raises(RuntimeError, match="made-up stop"):
+            incremental.apply_deliveries(spark, lake, staged.where("symbol = 'AAA'"), directory, models=())
+    incremental.apply_deliveries(spark, lake, staged, directory, models=())
+    assert spark_rows(incremental.read_quarantine(spark, lake)) == spark_rows(bar_ops.rejected_lines(staged))
+    assert spark_rows(incremental.read_store(spark, lake)) == spark_rows(bar_ops.load_bars(staged))
