@@ -1,9 +1,9 @@
 """Split merged bars into the stock and ETF fact tables.
 
-The directory is the small side of both joins.  It is broadcast only after
-its size is checked against a bound; beyond the bound the join stays a
-shuffle join, which adaptive execution can still split when one symbol is
-hot.
+The directory is the small side of both joins.  Spark broadcasts it while its
+measured size is below ``spark.sql.autoBroadcastJoinThreshold``; beyond that
+the join stays a shuffle join, which adaptive execution can still split when
+one symbol is hot.
 """
 
 from __future__ import annotations
@@ -14,23 +14,6 @@ from pyspark.sql import functions as F
 from barlake.functions import security_class
 from barlake.schemas import BAR_COLUMNS
 
-# Largest number of directory rows the joins broadcast to every executor.
-# A directory line carries one or two short strings after pruning, so this
-# keeps the broadcast in the low tens of megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large; a large side is returned unmarked and
-    joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def directory_keys(
     directory: DataFrame, security: str, key: str = "symbol", extra: list[str] | None = None
@@ -47,7 +30,7 @@ def directory_keys(
 def _bars_of_class(
     bars: DataFrame, directory: DataFrame, security: str, key: str
 ) -> DataFrame:
-    keys = broadcast_if_bounded(directory_keys(directory, security, key))
+    keys = directory_keys(directory, security, key)
     return bars.join(keys, "symbol", "inner").select(BAR_COLUMNS)
 
 
@@ -73,5 +56,5 @@ def stock_bar_pairs(
     bars: DataFrame, directory: DataFrame, extra: list[str], key: str = "symbol"
 ) -> DataFrame:
     """(bar, stock directory line) pairs, carrying the line's ``extra`` columns."""
-    keys = broadcast_if_bounded(directory_keys(directory, "stock", key, extra))
+    keys = directory_keys(directory, "stock", key, extra)
     return bars.join(keys, "symbol", "inner")

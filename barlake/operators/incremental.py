@@ -118,7 +118,7 @@ def _store_rows_for(spark: SparkSession, lake: IncrementalLake, keys: DataFrame)
     """Stored bars of the symbols in ``keys``, reading only their buckets."""
     hit = touched_buckets(keys.select(bucket_of("symbol", lake.buckets).alias(BUCKET)))
     store = spark.read.parquet(lake.bars).where(F.col(BUCKET).isin(hit))
-    symbols = facts.broadcast_if_bounded(keys.select("symbol").distinct())
+    symbols = keys.select("symbol").distinct()
     return store.join(symbols, "symbol", "left_semi").select(BAR_COLUMNS)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.functions import symbol_from_path
-from barlake.operators.facts import broadcast_if_bounded
 
 
 def stored_symbols(staged: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def pending_symbols(universe: DataFrame, stored: DataFrame) -> DataFrame:
     lines stay repeated; null symbols are never pending.
     """
     return universe.where(F.col("symbol").isNotNull()).join(
-        broadcast_if_bounded(stored.select("symbol")), "symbol", "left_anti"
+        stored.select("symbol"), "symbol", "left_anti"
     ).select("line_no", "symbol")
 
 
@@ -36,9 +35,7 @@ def valid_symbols(directory: DataFrame, bar_symbols: DataFrame) -> DataFrame:
 
     A semi-join: each line appears once however many bars match.
     """
-    keys = broadcast_if_bounded(
-        bar_symbols.select(F.col("symbol").alias("nasdaq_symbol")).distinct()
-    )
+    keys = bar_symbols.select(F.col("symbol").alias("nasdaq_symbol")).distinct()
     return directory.join(keys, "nasdaq_symbol", "left_semi").select(directory.columns)
 
 

@@ -76,17 +76,18 @@ def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
     assert " IN (" in scan or "(bucket#" in scan and " = " in scan
 
 
-def test_broadcast_only_within_the_row_bound(spark, sf001):
-    from barlake.operators.facts import broadcast_if_bounded
+def test_joins_start_no_job_and_broadcast_by_measured_size(spark):
+    from barlake.operators import ingest
 
-    bars = lq.merged_bars(spark, sf001)
-    keys = lq.cleaned_directory(spark, sf001).select("symbol").where("symbol IS NOT NULL")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made-up symbols: the planner expects millions of stored ones, and finds five.
+    stored = spark.range(3_000_000).selectExpr("concat('S', id % 5) AS symbol").distinct()
+    universe = spark.range(9).selectExpr("id AS line_no", "concat('S', id) AS symbol")
+    spark.sparkContext.setJobGroup("build-only", "joins that are only built")
     try:
-        small = plan_of(bars.join(broadcast_if_bounded(keys, max_rows=1_000), "symbol"))
-        large = plan_of(bars.join(broadcast_if_bounded(keys, max_rows=1), "symbol"))
+        pending = ingest.pending_symbols(universe, stored)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("build-only")
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert "SortMergeJoin" in plan_of(pending)
+    assert {r.symbol for r in pending.collect()} == {"S5", "S6", "S7", "S8"}
+    assert "BroadcastHashJoin" in pending._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
