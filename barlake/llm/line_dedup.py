@@ -10,26 +10,37 @@ from pyspark.sql import functions as F
 from barlake.llm.components import connected_components
 from barlake.llm.scratch import saved, with_small
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
+# Lines that agree on so many of the features in their sketches are compared.
+_SKETCH = 6
+_SHARED = 3
+
+# Lines with fewer characters or words than this are also sketched by letters.
+_FEW_LETTERS = 40
+_FEW_WORDS = 6
 
 
 def deduplicate_lines(
     docs: DataFrame,
     similarity: float = 0.8,
-    most_bits: int = 16,
+    part_size: int = 250,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Keep one occurrence of every line, counting near copies as the same line.
 
     Lines are compared without case, punctuation and repeated spaces.  Two
-    different lines become candidates when their 64-bit SimHash fingerprints
-    agree in two of four blocks, which fingerprints up to two bits apart always
-    do, and differ in at most ``most_bits`` bits.  They are linked if their
-    edit similarity (1 - edit distance / longer length) is at least
-    ``similarity``.  Of all lines linked with each other, directly or through
-    others, the one with the smallest id and position stays.
+    lines are linked if their edit similarity (1 - edit distance / longer
+    length, in characters) is at least ``similarity``.  Of all lines linked
+    with each other, directly or through others, the one with the smallest id
+    and position stays.
+
+    Only lines whose sketches share three of six features are compared.  The
+    features are words, and for short lines runs of three letters too.  Lines
+    that share three words or more and differ in up to three always meet, as
+    do short lines one edit apart; with more changes it is a matter of chance,
+    and long lines with a typo in nearly every word are missed.  All lines
+    that meet are compared with each other, ``part_size`` against
+    ``part_size`` at a time.
 
     Returns all columns and rows of ``docs`` with the text rewritten, plus
     ``n_lines`` and ``n_lines_removed``.  Lines without a letter or digit
@@ -41,10 +52,11 @@ def deduplicate_lines(
     at = F.struct("id", "position")
     different = saved(
         lines.where("worded").groupBy("key", "key2")
-        .agg(F.min(at).alias("first"), F.count("*").alias("n"), F.min("print").alias("print")),
+        .agg(F.min(at).alias("first"), F.count("*").alias("n"), F.first("words").alias("words"),
+             F.first("letters").alias("letters")),
         "different-lines",
     )
-    groups = connected_components(_linked(docs, different, similarity, most_bits, id_col, text_col))
+    groups = connected_components(_linked(docs, different, similarity, part_size, id_col, text_col))
     grouped = different.join(groups.withColumnRenamed("node", "key"), "key", "left")
     leaders = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("leader"))
     repeated = (
@@ -61,85 +73,40 @@ def _normal(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Two hashes and the fingerprint of every line, and whether it has any word."""
+    """Two hashes and the sketches of every line, and whether it has any word."""
     split = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("position", "line"))
     # One step per select, so that each result is computed once.
     normal = split.select("id", "position", _normal(F.col("line")).alias("line"))
     worded = F.when(F.col("line") != "", F.col("line"))
-    hashed = normal.select("id", "position", F.xxhash64(worded).alias("key"), F.xxhash64(F.lit(1), worded).alias("key2"),
-                           worded.isNotNull().alias("worded"), _word_hashes(F.split("line", " ")).alias("hashes"))
-    return hashed.select("id", "position", "key", "key2", "worded", _simhash(F.col("hashes")).alias("print"))
-
-
-def _word_hashes(words: Column) -> Column:
-    """Hashes of a line's words of over three letters, or of all if there are none.
-
-    Short words say little about a line.
-    """
-    long_words = F.filter(words, lambda w: F.length(w) > 3)
-    return F.transform(F.when(F.exists(words, lambda w: F.length(w) > 3), long_words).otherwise(words),
-                       lambda w: F.xxhash64(w))
-
-
-def _simhash(hashes: Column) -> Column:
-    """The bits that more than half of the word hashes have set.
+    hashed = normal.select("id", "position", "line", F.xxhash64(worded).alias("key"), F.xxhash64(F.lit(1), worded).alias("key2"),
+                           worded.isNotNull().alias("worded"), F.split("line", " ").alias("split"))
+    short = (F.length("line") < _FEW_LETTERS) | (F.size("split") < _FEW_WORDS)
+    return hashed.select("id", "position", "key", "key2", "worded", _sketch(F.transform("split", _word_hash)).alias("words"),
+                         F.when(short, _sketch(_letter_hashes(F.col("line")))).alias("letters"))
 
-    Counters for several bits share one number, in fields as wide as
-    the number of words asks for.
-    """
-    return (
-        F.when(F.size(hashes) < 1 << 6, _majority(hashes, 8))
-        .when(F.size(hashes) < 1 << 14, _majority(hashes, 16)).otherwise(_majority(hashes, 32))
-    )
 
+def _word_hash(word: Column) -> Column:
+    """A hash that puts words of up to three letters, which say little, after all others."""
+    return F.xxhash64(word).bitwiseAND(F.lit((1 << 62) - 1)) + F.when(F.length(word) > 3, 0).otherwise(1 << 62)
 
-def _majority(hashes: Column, width: int) -> Column:
-    ones = sum(1 << k for k in range(0, 64, width))
 
-    def counted(shift: int) -> Column:
-        return F.aggregate(
-            hashes, F.lit(0).cast("long"),
-            lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(ones)))
+def _letter_hashes(line: Column) -> Column:
+    """Hashes of all runs of three letters, with the line's ends padded."""
+    padded = F.concat(F.lit("  "), line, F.lit("  "))
+    return F.transform(F.sequence(F.lit(1), F.length(line) + 2), lambda i: F.xxhash64(F.substring(padded, i, F.lit(3))))
 
-    # With this added, a counter of more than half the words sets the last bit
-    # but one of its field; the last stays free, so that no sum overflows.
-    flag = width - 2
-    lift = (F.lit((1 << flag) - 1) - F.floor(F.size(hashes) / 2)) * F.lit(ones)
-    out = F.lit(0).cast("long")
-    for k in range(width):
-        more = F.shiftrightunsigned(counted(k) + lift, flag).bitwiseAND(F.lit(ones))
-        out = out.bitwiseOR(F.shiftleft(more, k))
-    return out
 
+def _sketch(hashes: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH)
 
-def _linked(docs, different, similarity, most_bits, id_col, text_col) -> DataFrame:
-    """Pairs of different lines that are similar enough, by their keys.
 
-    Lines that share two blocks are compared with the first and the last of
-    them, not each with each, so that many variants of one line stay cheap.
-    """
-    blocks = [F.shiftrightunsigned("print", _BLOCK_BITS * k).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
-              for k in range(_BLOCKS)]
-    keys = [F.shiftleft(a, _BLOCK_BITS) + b + F.lit(n << 2 * _BLOCK_BITS)
-            for n, (a, b) in enumerate(combinations(blocks, 2))]
-    blocked = different.select("key", "print", F.explode(F.array(*keys)).alias("block"))
-    ends = (
-        blocked.groupBy("block").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    )
-    pairs = (
-        blocked.join(ends, "block")
-        .select("key", "print", F.explode(F.array("low", "high")).alias("other")).where("key <> other").distinct()
-    )
-    details = different.select(F.col("key").alias("other"), F.col("print").alias("other_print"),
-                               F.col("first").alias("other_first"))
-    near = saved(
-        pairs.join(details, "other").where(F.bit_count(F.col("print").bitwiseXOR(F.col("other_print"))) <= most_bits)
-        .join(different.select("key", "first"), "key").select("key", "first", "other", "other_first"),
-        "near-lines",
-    )
+def _linked(docs, different, similarity, part_size, id_col, text_col) -> DataFrame:
+    """Links that connect all different lines that are similar enough, by their keys."""
+    groups = saved(_groups(different, part_size), "line-groups")
+    members = groups.select("group", F.explode("keys").alias("key"))
     wanted = saved(
-        near.select(F.col("key"), "first").union(near.select("other", "other_first")).distinct()
+        different.join(members.select("key").distinct(), "key")
         .groupBy("first.id").agg(F.collect_list(F.struct("first.position", "key")).alias("wanted")),
         "wanted-lines",
     )
@@ -150,21 +117,67 @@ def _linked(docs, different, similarity, most_bits, id_col, text_col) -> DataFra
         .dropDuplicates(["key"]),
         "line-texts",
     )
-    both = near.join(texts, "key").join(texts.select(F.col("key").alias("other"), F.col("line").alias("line2")), "other")
-    compared = both.select("key", "other", _symbols("line").alias("a"), _symbols("line2").alias("b"))
-    most = F.floor((1 - similarity) * F.greatest(F.length("a"), F.length("b")) + 1e-6).cast("int")
-    similar = compared.withColumn("most", most).where(F.expr("levenshtein(a, b, most) >= 0"))
-    return similar.select(F.col("key").alias("a"), F.col("other").alias("b"))
+    together = members.join(texts, "key").groupBy("group").agg(
+        F.collect_list("key").alias("keys"), F.collect_list("line").alias("lines"))
+    return (
+        together.select("keys", F.explode(_clusters(F.col("lines"), similarity)).alias("cluster"))
+        .where(F.size("cluster") > 1)
+        .select(F.get("keys", F.get("cluster", F.lit(0))).alias("b"), "keys", F.explode("cluster").alias("i"))
+        .select(F.get("keys", F.col("i")).alias("a"), "b")
+    )
 
 
-def _symbols(name: str) -> Column:
-    """The line itself, or one character for each word if either line is long.
+def _groups(different: DataFrame, part_size: int) -> DataFrame:
+    """Lines to compare with each other, as ``group`` and ``keys``.
 
-    That bounds the cost of comparing very long lines.
+    Lines that meet in several blocks are compared once.  Large blocks are
+    dealt into parts, and every two parts make a group.
     """
-    words = F.transform(F.split(name, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1))
-    long = F.greatest(F.length("line"), F.length("line2")) > 1000
-    return F.when(long, F.array_join(words, "")).otherwise(F.col(name))
+    def blocks(name: str, kind: int) -> list[Column]:
+        return [F.when(F.size(name) > c[-1], F.xxhash64(F.lit(kind), *(F.get(name, F.lit(i)) for i in c)))
+                for c in combinations(range(_SKETCH), _SHARED)]
+
+    blocked = different.select("key", F.explode(F.array(*blocks("words", 0), *blocks("letters", 1))).alias("block"))
+    met = (
+        blocked.where("block is not null").groupBy("block").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+        .where(F.size("keys") > 1).select("keys").distinct()
+    )
+    last = F.ceil(F.size("keys") / part_size).cast("int") - 1
+    parts = met.select("keys", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("p"))
+    # A part meets itself along with each other part.
+    pairs = parts.where("p < last or last = 0").select(
+        "keys", "p", F.explode(F.sequence(F.least(F.col("p") + 1, "last"), F.col("last"))).alias("q"))
+
+    def part(name: str) -> Column:
+        return F.slice("keys", F.col(name) * part_size + 1, F.lit(part_size))
+
+    return pairs.select(F.array_union(part("p"), part("q")).alias("keys")).select(F.xxhash64("keys").alias("group"), "keys")
+
+
+def _clusters(lines: Column, similarity: float) -> Column:
+    """Places of the lines that are linked with each other, directly or through others.
+
+    Each line joins all clusters that hold a line similar to it, which makes
+    them one.  One similar line settles a cluster, so that many variants of one
+    line stay cheap.
+    """
+    def similar(i: Column, j: Column) -> Column:
+        a, b = F.get(lines, i), F.get(lines, j)
+        most = F.floor((1 - similarity) * F.greatest(F.length(a), F.length(b)) + 1e-6).cast("int")
+        return F.call_function("levenshtein", a, b, most) >= 0
+
+    def added(clusters: Column, i: Column) -> Column:
+        judged = F.transform(clusters, lambda c: F.struct(F.exists(c, lambda j: similar(i, j)).alias("near"), c.alias("c")))
+
+        def joined(found: Column) -> Column:
+            near = F.filter(found, lambda f: f["near"])["c"]
+            return F.concat(F.filter(found, lambda f: ~f["near"])["c"], F.array(F.concat(F.flatten(near), F.array(i))))
+
+        # An array of one, so that the comparisons are made once.
+        return F.get(F.transform(F.array(judged), joined), F.lit(0))
+
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    return F.aggregate(places, F.array().cast("array<array<int>>"), added)
 
 
 def _rewritten(docs: DataFrame, removed: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -78,6 +78,22 @@ def test_one_of_each_line_stays(spark):
     assert rows[4].text == long[2] and rows[5].text == "" and rows[5].n_lines_removed == 1 and rows[0].id == "x"
 
 
+def lines_left(spark, lines, **options):
+    """Documents of one line each, of which some are near copies: the places of those that stay."""
+    rows = deduplicate_lines(frame(spark, lines), **options).collect()
+    return sorted(r.doc_id for r in rows if r.n_lines_removed == 0)
+
+
+def test_lines_with_changed_long_words_go(spark):
+    rng = random.Random(5)
+    base = [words(rng, n) for n in (10, 20, 40) for _ in range(20)]
+    changed = []
+    for line in base:
+        places = rng.sample([i for i, w in enumerate(line) if len(w) > 3], len(line) // 20 + 1)
+        changed.append(" ".join("".join(rng.choices("klmnop", k=len(w))) if i in places else w for i, w in enumerate(line)))
+    assert lines_left(spark, [" ".join(w) for w in base] + changed) == list(range(len(base)))
+
+
 def test_items_are_found_at_any_place(spark):
     rng = random.Random(3)
     item, other = words(rng, 30), words(rng, 30)
