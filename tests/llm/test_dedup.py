@@ -94,6 +94,15 @@ def test_lines_with_changed_long_words_go(spark):
     assert lines_left(spark, [" ".join(w) for w in base] + changed) == list(range(len(base)))
 
 
+def test_all_lines_that_share_words_are_compared(spark):
+    rng = random.Random(6)
+    base = [[str(rng.randint(100, 999)) for _ in range(25)] for _ in range(40)]
+    changed = [[*line[:20], *(str(rng.randint(100, 999)) for _ in range(5))] for line in base]
+    lines = ["total amount invoiced " + " ".join(line) for line in base + changed]
+    for part_size in (7, 250):
+        assert lines_left(spark, lines, part_size=part_size) == list(range(40))
+
+
 def test_items_are_found_at_any_place(spark):
     rng = random.Random(3)
     item, other = words(rng, 30), words(rng, 30)
