@@ -103,6 +103,13 @@ def test_all_lines_that_share_words_are_compared(spark):
         assert lines_left(spark, lines, part_size=part_size) == list(range(40))
 
 
+def test_long_lines_are_measured_by_characters(spark):
+    rng = random.Random(7)
+    line = [rng.randint(100, 999) for _ in range(400)]
+    changed = [n // 10 * 10 + (n + 1) % 10 if i % 4 == 0 else n for i, n in enumerate(line)]
+    assert lines_left(spark, ["table of measured values " + " ".join(map(str, x)) for x in (line, changed)]) == [0]
+
+
 def test_items_are_found_at_any_place(spark):
     rng = random.Random(3)
     item, other = words(rng, 30), words(rng, 30)
