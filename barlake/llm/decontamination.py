@@ -30,12 +30,16 @@ def find_benchmark_items(
 
     Returns the two ids, ``n_shared`` (runs of the item in the document),
     ``n_shingles`` (runs of the item) and ``containment``, one row per pair.
-    Items with fewer than ``words`` words match nothing, as do null and empty
-    texts.  Rows that share an id count as one document or item; null ids are
+    An item with fewer than ``words`` words counts as one run of all its words
+    and is found wherever a document holds them in a row.  Null and empty texts
+    match nothing.  Rows that share an id count as one document or item; null ids are
     left out.
     """
+    n_words = F.size(_words(item_text_col))
+    short = items.where(n_words < words).select(n_words.alias("n")).where("n > 0").distinct()
+    lengths = sorted(r.n for r in short.collect()) + [words]
     known = saved(
-        _shingles(items, item_id_col, item_text_col, words).withColumnRenamed("id", "item").distinct(), "item-shingles")
+        _shingles(items, item_id_col, item_text_col, [words], whole=True).withColumnRenamed("id", "item").distinct(), "item-shingles")
     sizes = known.groupBy("item").agg(F.count("*").alias("n_shingles"), F.array_sort(F.collect_list("shingle")).alias("all"))
     # Items are sketched by size class: up to 2, 4, 8, ... runs.
     class_size = F.pow(2, F.ceil(F.log2("n_shingles")))
@@ -43,13 +47,13 @@ def find_benchmark_items(
     sketches = saved(
         sizes.select("item", F.explode(F.slice("all", 1, sketched)).alias("shingle")), "sketches")
 
-    found = _shingles(docs, id_col, text_col, words)
+    found = _shingles(docs, id_col, text_col, lengths)
     candidates = saved(with_small(found, sketches, "shingle").select("id", "item").distinct(), "candidates")
     held = saved(candidates.groupBy("id").agg(F.collect_set("item").alias("items")), "candidate-documents")
     texts = with_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                        held.select("id"), "id", "left_semi")
     shared = (
-        with_small(_shingles(texts, "id", "text", words), known, "shingle").distinct()
+        with_small(_shingles(texts, "id", "text", lengths), known, "shingle").distinct()
         .groupBy("id", "item").agg(F.count("*").alias("n_shared"))
     )
     share = F.col("n_shared") / F.col("n_shingles")
@@ -60,14 +64,27 @@ def find_benchmark_items(
     )
 
 
-def _shingles(texts: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """A row for each run of words in each text, as ``id`` and ``shingle``, a 64-bit hash."""
+def _words(text_col: str) -> Column:
     plain = F.trim(F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{N}]+", " "))
-    split = texts.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.split(plain, " ").alias("words"))
+    return F.split(F.when(plain != "", plain), " ")
 
-    def run(i: Column) -> Column:
-        return F.xxhash64(*(F.get("words", i + k) for k in range(words)))
 
-    starts = F.sequence(F.lit(0), F.size("words") - words)
-    runs = F.when(F.size("words") >= words, F.transform(starts, run))
-    return split.select("id", F.explode(runs).alias("shingle"))
+def _shingles(texts: DataFrame, id_col: str, text_col: str, lengths: list[int], whole: bool = False) -> DataFrame:
+    """A row for each run of so many words in each text, as ``id`` and ``shingle``, a 64-bit hash.
+
+    With ``whole``, a text too short for any run is one run of all its words.
+    """
+    split = texts.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
+
+    def runs(length: int) -> Column:
+        # Words past the end are null and leave the hash as it is.
+        def run(i: Column) -> Column:
+            return F.xxhash64(*(F.get("words", i + k) for k in range(length)))
+
+        found = F.when(F.size("words") >= length, F.transform(F.sequence(F.lit(0), F.size("words") - length), run))
+        return F.when((F.size("words") > 0) & (F.size("words") < length), F.array(run(F.lit(0)))).otherwise(found) if whole else found
+
+    every = [runs(n) for n in lengths]
+    if len(every) == 1:
+        return split.select("id", F.explode(every[0]).alias("shingle"))
+    return split.select("id", F.explode(F.flatten(F.array(*(F.coalesce(r, F.array().cast("array<bigint>")) for r in every)))).alias("shingle"))

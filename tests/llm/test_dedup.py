@@ -121,6 +121,13 @@ def test_items_are_found_at_any_place(spark):
     assert {(r.doc_id, r.item_id, r.n_shared) for r in found} == {(0, 1, 26), (1, 1, 23)}
 
 
+def test_items_shorter_than_a_run_are_found(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "blue"), (3, "")], "item_id long, text string")
+    texts = ["He asked: who wrote it, and when?", "who wrote", "Blue", "it wrote who", ""]
+    found = find_benchmark_items(frame(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.n_shared) for r in found} == {(0, 1, 1), (2, 2, 1)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")
