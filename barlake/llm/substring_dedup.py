@@ -25,7 +25,9 @@ from barlake.llm.text_arrays import mix, text_bytes, window_hashes, window_posit
 SKETCH_ROWS = 2
 
 # Positions of windows within a chunk take 27 bits, which leaves 36 for cells.
+# Larger sketches are sorted without packing.
 _INDEX_BITS = 27
+_PACKED_CELLS = 1 << 36
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 _MESSAGE = "slice int, chunk int, payload binary"
@@ -143,9 +145,13 @@ class _Chunk:
         """Order of the windows by cell, their cells, and which differ from the one before."""
         spread = mix(self.hashes + np.uint64(row)) >> np.uint64(24)  # 40 bits
         cell = (spread.astype(np.float64) * (cells / 2.0**40)).astype(np.int64)
-        # One sort of (cell, position) packed in 64 bits is much faster than argsort.
-        packed = np.sort((cell << _INDEX_BITS) | np.arange(len(cell)))
-        order, cell = packed & _INDEX_MASK, packed >> _INDEX_BITS
+        if cells <= _PACKED_CELLS:
+            # One sort of (cell, position) packed in 64 bits is much faster than argsort.
+            packed = np.sort((cell << _INDEX_BITS) | np.arange(len(cell)))
+            order, cell = packed & _INDEX_MASK, packed >> _INDEX_BITS
+        else:
+            order = np.argsort(cell, kind="stable")
+            cell = cell[order]
         new = np.ones(len(cell), bool)
         new[1:] = cell[1:] != cell[:-1]
         return order, cell, new

@@ -4,12 +4,13 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from barlake.llm.decontamination import find_benchmark_items
 from barlake.llm.line_dedup import deduplicate_lines
 from barlake.llm.ngram_join import near_duplicates
-from barlake.llm.substring_dedup import remove_repeated_passages
+from barlake.llm.substring_dedup import _Chunk, _unpack, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, id string, removed string"
 
@@ -128,6 +129,13 @@ def test_items_shorter_than_a_run_are_found(spark):
     assert {(r.doc_id, r.item_id, r.n_shared) for r in found} == {(0, 1, 1), (2, 2, 1)}
 
 
+def test_sketches_of_very_large_corpora_keep_all_cells():
+    text = " ".join(words(random.Random(8), 2000))
+    chunk = _Chunk(pa.table({"id": [1], "text": [text]}), 20)
+    slices = dict(chunk.touched(0, 16, 1 << 35))
+    assert sum(len(_unpack(payload)[0]) for payload in slices.values()) == 1981
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")
