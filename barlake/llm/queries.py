@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.collocations import find_collocations
 from barlake.llm.decontamination import find_benchmark_items
 from barlake.llm.html_extraction import extract_main_text
 from barlake.llm.line_dedup import deduplicate_lines
+from barlake.llm.neighbour_search import nearest_vectors
 from barlake.llm.ngram_join import near_duplicates
 from barlake.llm.packing import pack_documents
 from barlake.llm.quality import score_quality
 from barlake.llm.substring_dedup import remove_repeated_passages
 from barlake.llm.toxicity import score_toxicity
 from barlake.llm.vector_search import top_inner_products
+from barlake.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +88,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     found = extract_main_text(_table(spark, root, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearby_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one, by inner product."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding, as whole numbers, along the eight directions of greatest variance."""
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100000)
+    return whiten(_table(spark, root, "embeddings").where(finite).select("vec_id", whole.alias("embedding")), 8)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return find_collocations(_table(spark, root, "documents"))
