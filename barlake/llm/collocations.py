@@ -17,7 +17,7 @@ from barlake.llm.text_arrays import mix, word_hashes
 _BREAKS = r"[.,;:!?\n\x0B\f\r]"
 
 _NO_SEPARATOR = np.zeros(256, bool)
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,7 +58,7 @@ def find_collocations(
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     common = saved(
         texts.mapInArrow(_count_pairs, "lang string, key long, word string, n long")
-        .groupBy("lang", "key").agg(F.max("word").alias("word"), F.sum("n").alias("n")).where(F.col("n") >= least),
+        .groupBy("lang", "key", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least),
         "common-words",
     )
     frequent = _bit_filter(common.where("word is null"), filter_bits)
@@ -78,14 +78,14 @@ def find_collocations(
 def _words(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Languages and their codes, distinct words, and each word's place among them,
     hash, language code and number of words left in its piece, for parts of a batch."""
-    texts = pc.fill_null(batch["text"].cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     lo = 0
-    while lo < len(texts):
+    while lo < len(ends):
         done = ends[lo - 1] if lo else 0
         hi = max(lo + 1, int(np.searchsorted(ends, done + _SLICE_BYTES, "right")))
         languages = batch["lang"].slice(lo, hi - lo).dictionary_encode()
-        by_text = pc.split_pattern_regex(pc.ascii_lower(texts.slice(lo, hi - lo)), pattern=_BREAKS)
+        texts = pc.ascii_lower(pc.fill_null(batch["text"].slice(lo, hi - lo), ""))
+        by_text = pc.split_pattern_regex(texts, pattern=_BREAKS)
         by_piece = pc.split_pattern_regex(by_text.flatten(), pattern=r"[ \t]")
         text_of_piece = pc.list_parent_indices(by_text).to_numpy()
         words, piece = by_piece.flatten(), pc.list_parent_indices(by_piece)
@@ -182,7 +182,7 @@ def _scored(phrases: DataFrame, least: int) -> DataFrame:
     def part(name: str, count: str) -> DataFrame:
         return phrases.select("lang", F.col("words").alias(name), F.col("f").alias(count))
 
-    totals = phrases.where((F.size("words") == 0)).select("lang", F.col("f").alias("n"))
+    totals = saved(phrases.where(F.size("words") == 0).select("lang", F.col("f").alias("n")), "words-per-language")
     size = F.size("words")
     cuts = (
         phrases.where((size > 1) & (F.col("f") >= least))
