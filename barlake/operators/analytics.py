@@ -185,3 +185,21 @@ def rolling_volatility(stock: DataFrame, window: int = 20) -> DataFrame:
         "return_pct",
         F.stddev_samp("r").over(frame).alias(f"volatility_{window}"),
     )
+
+
+def weekly_bars(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and week, for long-range charts; weeks start on Monday.
+
+    The open is that of the week's first day that has one, the close that of
+    its last.  Null and NaN values are skipped; a column is null when nothing
+    is left.
+    """
+    def present(c: str):
+        return F.when(~F.isnan(c), F.col(c))
+
+    def at_end(pick, c: str):
+        return pick(F.when(present(c).isNotNull(), F.struct("transaction_date", c)))[c].alias(c)
+
+    return bars.groupBy("symbol", F.trunc("transaction_date", "week").alias("week")).agg(
+        at_end(F.min, "open"), F.max(present("high")).alias("high"), F.min(present("low")).alias("low"),
+        at_end(F.max, "close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars"))

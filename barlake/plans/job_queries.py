@@ -171,3 +171,10 @@ def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
 
     lake = _loaded_lake(spark, root)
     return incremental.read_quarantine(spark, lake)
+
+
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of each bar as a table and read it back."""
+    name = f"bar_versions{_unique_suffix()}"
+    jobs.store_bar_versions(spark, read_price_bars(spark, root), name, work_dir(spark, "bar-versions"))
+    return spark.table(name)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import analytics, bars as bar_ops, directory as dir_ops, facts, ingest, quality
+from barlake.operators import analytics, bars as bar_ops, directory as dir_ops, facts, ingest, quality, versions
 from barlake.sinks import files as file_sinks
 from barlake.sinks import tables as table_sinks
 from barlake.sources.files import read_staged_directory
@@ -311,6 +311,20 @@ def build_analytics_models(
     return out
 
 
+# --- versions of bars -----------------------------------------------------------------
+
+
+def store_bar_versions(spark: SparkSession, staged: DataFrame, name: str, location: str | None = None) -> None:
+    """Store every version of each staged bar as the table ``name``.
+
+    The table is bucketed by symbol, so one symbol's history, or the whole table
+    as of a moment (:func:`versions.bars_as_of`) joined by symbol, reads without
+    a shuffle.
+    """
+    found = versions.bar_versions(bar_ops.accepted_lines(staged)).repartition("symbol")
+    table_sinks.materialize(found, name, location, bucket_by="symbol", sort_by=["symbol", "transaction_date"])
+
+
 # --- the scheduled refresh ----------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import (
+    adjusted,
     analytics,
     approx,
     bars as bar_ops,
@@ -21,8 +22,10 @@ from barlake.operators import (
     facts,
     ingest,
     monitoring,
+    peers,
     quality,
     signals,
+    versions,
 )
 from barlake.sources.tables import read_fetch_runs, read_listings, read_price_bars
 
@@ -321,3 +324,34 @@ def rolling_volatility(spark: SparkSession, root: str, window: int = 20) -> Data
 
 def fetch_log_consistency(spark: SparkSession, root: str) -> DataFrame:
     return ingest.fetch_log_consistency(read_fetch_runs(spark, root), read_price_bars(spark, root))
+
+
+# --- history across deliveries -------------------------------------------------------
+
+
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return versions.bar_versions(accepted(spark, root))
+
+
+def delivery_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.delivery_freshness(read_fetch_runs(spark, root), accepted(spark, root))
+
+
+def rebase_adjusted_close(spark: SparkSession, root: str) -> DataFrame:
+    return adjusted.rebased_closes(accepted(spark, root))
+
+
+def _growth(spark: SparkSession, root: str) -> DataFrame:
+    return adjusted.stock_growth(rebase_adjusted_close(spark, root), cleaned_directory(spark, root))
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    return adjusted.market_index(_growth(spark, root))
+
+
+def correlated_peers(spark: SparkSession, root: str, k: int = 5, m: int = 250) -> DataFrame:
+    return peers.correlated_peers(_growth(spark, root), k, m)
+
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_bars(merged_bars(spark, root))
