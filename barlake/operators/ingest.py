@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import traceback
 from collections.abc import Callable, Iterator
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.functions import symbol_from_path
+from barlake.operators.bars import in_period
 
 
 def stored_symbols(staged: DataFrame) -> DataFrame:
@@ -122,6 +124,7 @@ PROVIDER_SCHEMA = T.StructType(
 FETCH_RESULT_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType(), True),
+        T.StructField("period", T.StringType(), True),
         T.StructField("status", T.StringType(), False),
         T.StructField("message", T.StringType(), True),
     ]
@@ -131,33 +134,34 @@ FETCH_RESULT_SCHEMA = T.StructType(
 Provider = Callable[[str, str], pd.DataFrame | None]
 
 
-def _fetch_partition(provider: Provider, period: str):
+def _fetch_partition(provider: Provider):
     columns = [f.name for f in FETCH_RESULT_SCHEMA.fields]
     bar_columns = [f.name for f in PROVIDER_SCHEMA.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for symbol in batch["symbol"]:
+            for symbol, period in zip(batch["symbol"], batch["period"]):
                 try:
                     frame = provider(symbol, period)
                 except Exception as exc:
                     message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-                    yield pd.DataFrame([[symbol, "error", message] + [None] * len(bar_columns)], columns=columns)
+                    yield pd.DataFrame([[symbol, period, "error", message] + [None] * len(bar_columns)], columns=columns)
                     continue
                 if frame is None or len(frame) == 0:
-                    yield pd.DataFrame([[symbol, "empty", None] + [None] * len(bar_columns)], columns=columns)
+                    yield pd.DataFrame([[symbol, period, "empty", None] + [None] * len(bar_columns)], columns=columns)
                     continue
                 if "Date" not in frame.columns:  # frames may hold their dates in the index
                     frame = frame.rename_axis("Date").reset_index()
                 lacking = [c for c in bar_columns if c not in frame.columns]
                 if lacking:
                     message = f"no column {', '.join(lacking)}"
-                    yield pd.DataFrame([[symbol, "error", message] + [None] * len(bar_columns)], columns=columns)
+                    yield pd.DataFrame([[symbol, period, "error", message] + [None] * len(bar_columns)], columns=columns)
                     continue
                 out = frame[bar_columns].copy()
                 out["Date"] = out["Date"].astype(str)
                 out.insert(0, "message", None)
                 out.insert(0, "status", "ok")
+                out.insert(0, "period", period)
                 out.insert(0, "symbol", symbol)
                 yield out[columns]
 
@@ -170,15 +174,36 @@ def fetch_history(
     """Expand a table of symbols into their daily bars through ``provider``.
 
     ``provider(symbol, period)`` returns a pandas frame with the columns of
-    :data:`PROVIDER_SCHEMA` (or nothing).  The symbols are spread over
+    :data:`PROVIDER_SCHEMA` (or nothing).  A column ``period`` of ``symbols``
+    asks for another period per symbol.  The symbols are spread over
     ``parallelism`` tasks, which bounds the number of concurrent requests.
     A symbol that raises or returns nothing yields one status row (``error``
     or ``empty``) and the others continue.  Task retries call the provider
     again, so callers write the result once and read it back from storage.
     """
     n = parallelism or symbols.sparkSession.sparkContext.defaultParallelism
-    spread = symbols.select("symbol").where(F.col("symbol").isNotNull()).repartition(n, "symbol")
-    return spread.mapInPandas(_fetch_partition(provider, period), FETCH_RESULT_SCHEMA)
+    asked = F.col("period") if "period" in symbols.columns else F.lit(period)
+    spread = symbols.select("symbol", asked.alias("period")).where(F.col("symbol").isNotNull()).repartition(n, "symbol")
+    return spread.mapInPandas(_fetch_partition(provider), FETCH_RESULT_SCHEMA)
+
+
+# Periods an update may request, shortest first.
+UPDATE_PERIODS = ["5d", "1mo", "3mo", "6mo", "1y", "2y", "5y", "10y"]
+
+
+def update_requests(symbols: DataFrame, accepted: DataFrame, as_of: dt.date) -> DataFrame:
+    """What to request so that each symbol's stored history reaches ``as_of``.
+
+    ``symbols`` lists the symbols wanted, ``accepted`` the stored lines.  Returns
+    ``symbol`` and ``period``, one row per distinct symbol: ``max`` for one with
+    nothing stored, otherwise the shortest period that holds its last stored
+    day, so that no day between is missed.  Symbols that already reach
+    ``as_of`` are left out.
+    """
+    last = accepted.groupBy("symbol").agg(F.max("transaction_date").alias("last"))
+    wanted = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct().join(last, "symbol", "left")
+    period = F.coalesce(*(F.when(in_period("last", p, as_of), F.lit(p)) for p in UPDATE_PERIODS), F.lit("max"))
+    return wanted.where(F.col("last").isNull() | (F.col("last") < F.lit(as_of))).select("symbol", period.alias("period"))
 
 
 def fetch_log_consistency(runs: DataFrame, staged: DataFrame) -> DataFrame:

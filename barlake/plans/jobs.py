@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import analytics, bars as bar_ops, directory as dir_ops, facts, ingest, quality, versions
+from barlake.session import work_dir
 from barlake.sinks import files as file_sinks
+from barlake.sinks import jdbc as jdbc_sinks
 from barlake.sinks import tables as table_sinks
 from barlake.sources.files import read_staged_directory
 
@@ -76,18 +78,28 @@ class TableProvider:
     """
 
     history: DataFrame
+    as_of: dt.date | None = None
 
     def fetch(self, symbols: DataFrame, period: str = "max") -> DataFrame:
-        """One line per requested symbol and day of ``period``, as last delivered.
+        """One line per requested symbol and day of its period, as last delivered.
 
-        The period ends on the newest day that the mirror holds.
+        A column ``period`` of ``symbols`` asks for another period per symbol.
+        Periods end on ``as_of``, or on the newest day that the mirror holds.
         """
-        bars = bar_ops.load_bars(self.history)
-        if period != "max":
-            newest = bars.agg(F.max("transaction_date")).first()[0]
-            bars = bar_ops.filter_period(bars, period, newest) if newest else bars
-        got = bars.select(
+        asked = F.col("period") if "period" in symbols.columns else F.lit(period)
+        wanted = symbols.select("symbol", asked.alias("period")).where(F.col("symbol").isNotNull()).distinct()
+        as_of = self.as_of or bar_ops.accepted_lines(self.history).agg(F.max("transaction_date")).first()[0]
+        bars = bar_ops.load_bars(self.history).withColumnRenamed("symbol", "_symbol")
+        inside = F.lit(False)
+        for p in bar_ops.PERIODS:
+            inside = inside | ((F.col("period") == p) & bar_ops.in_period("transaction_date", p, as_of))
+        # One join serves both: a symbol without a bar in its period comes back alone.
+        got = wanted.join(bars, (F.col("symbol") == F.col("_symbol")) & inside, "left")
+        return got.select(
             "symbol",
+            "period",
+            F.when(F.col("_symbol").isNull(), "empty").otherwise("ok").alias("status"),
+            F.lit(None).cast("string").alias("message"),
             F.col("transaction_date").cast("string").alias("Date"),
             F.col("open").alias("Open"),
             F.col("high").alias("High"),
@@ -96,25 +108,10 @@ class TableProvider:
             F.col("adj_close").alias("Adj Close"),
             F.col("volume").cast("double").alias("Volume"),
         )
-        wanted = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-        bar_columns = [c.name for c in ingest.PROVIDER_SCHEMA.fields]
-        found = got.join(wanted, "symbol", "inner").select(
-            "symbol",
-            F.lit("ok").alias("status"),
-            F.lit(None).cast("string").alias("message"),
-            *bar_columns,
-        )
-        missing = wanted.join(got.select("symbol").distinct(), "symbol", "left_anti").select(
-            "symbol",
-            F.lit("empty").alias("status"),
-            F.lit(None).cast("string").alias("message"),
-            *[F.lit(None).cast(c.dataType).alias(c.name) for c in ingest.PROVIDER_SCHEMA.fields],
-        )
-        return found.unionByName(missing)
 
 
-def table_provider(history: DataFrame) -> TableProvider:
-    return TableProvider(history)
+def table_provider(history: DataFrame, as_of: dt.date | None = None) -> TableProvider:
+    return TableProvider(history, as_of)
 
 
 def download_history(
@@ -137,21 +134,31 @@ def download_history(
     or a :class:`TableProvider`.
     Each fetched line is tagged with its symbol, attempt id and download time
     and appended under ``lake_root/price_bars``; one record per attempt goes
-    to ``lake_root/fetch_runs``.  The provider's result is written once and
-    every later step reads that copy, so task retries never reach the
-    provider twice for the same stored rows.
+    to ``lake_root/fetch_runs``.
     """
-    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     batch = dir_ops.slice_symbols(dir_ops.symbol_universe(directory), offset, limit)
     if stored_lines is not None:
         todo = ingest.pending_symbols(batch, ingest.stored_symbols(stored_lines))
     else:
         todo = batch.where(F.col("symbol").isNotNull()).select("line_no", "symbol")
-    todo = todo.select("symbol").distinct()
+    requests = todo.select("symbol", F.lit(period).alias("period")).distinct()
+    return fetch_and_stage(spark, requests, provider, lake_root, run_at)
+
+
+def fetch_and_stage(
+    spark: SparkSession, requests: DataFrame, provider, lake_root: str, run_at: dt.datetime | None = None
+) -> DownloadResult:
+    """Ask ``provider`` for every ``symbol`` and ``period``; stage its lines and log each request.
+
+    The provider's result is written once and every later step reads that
+    copy, so task retries never reach the provider twice for the same stored
+    rows.
+    """
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(provider, TableProvider):
-        fetched = provider.fetch(todo, period)
+        fetched = provider.fetch(requests)
     else:
-        fetched = ingest.fetch_history(todo, provider, period)
+        fetched = ingest.fetch_history(requests, provider)
 
     run_id = uuid.uuid4().hex[:12]
     raw_path = f"{lake_root.rstrip('/')}/fetched/run={run_id}"
@@ -163,13 +170,13 @@ def download_history(
     attempts = dir_ops.ordered_positions(
         result.select("symbol").distinct(), "symbol"
     ).select("symbol", (F.lit(int(run_at.timestamp()) * 1_000_000) + F.col("position")).alias("fetch_id"))
-    outcome = result.groupBy("symbol").agg(
+    outcome = result.groupBy("symbol", "period").agg(
         F.max("status").alias("status"), F.max("message").alias("message")
     )
     runs = outcome.join(attempts, "symbol").select(
         "fetch_id",
         "symbol",
-        F.lit(period).alias("requested_period"),
+        F.col("period").alias("requested_period"),
         F.lit(run_at).cast("timestamp").alias("requested_at"),
         "status",
         "message",
@@ -198,6 +205,33 @@ def download_history(
     return DownloadResult(staged_path, runs_path, requested)
 
 
+def update_price_history(
+    spark: SparkSession,
+    directory: DataFrame,
+    provider,
+    lake_root: str,
+    as_of: dt.date,
+    run_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Bring every listed symbol's stored history up to ``as_of``.
+
+    Symbols with nothing stored are requested in full, the others only for the
+    shortest period that closes their gap (:func:`ingest.update_requests`).
+    Returned lines are staged next to the stored ones; as the newest delivery
+    they replace the stored bars of their days, and all other bars stay.  A
+    request that fails is logged and the others go on, so the next run asks for
+    it again.  Returns the merged bars after the update.
+    """
+    from barlake.sinks.buckets import read_table
+
+    stored = read_table(spark, f"{lake_root.rstrip('/')}/price_bars")
+    if stored is None:
+        stored = spark.createDataFrame([], schemas.PRICE_BARS)
+    requests = ingest.update_requests(dir_ops.symbol_universe(directory), bar_ops.accepted_lines(stored), as_of)
+    staged = fetch_and_stage(spark, requests, provider, lake_root, run_at).staged_path
+    return bar_ops.load_bars(spark.read.schema(schemas.PRICE_BARS).parquet(staged))
+
+
 # --- 3. warehouse load ---------------------------------------------------------------
 
 
@@ -269,6 +303,36 @@ def load_warehouse_tables(
 # --- 4. models ------------------------------------------------------------------------
 
 
+def dashboard_models(stock: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's models by table name, from the stock table."""
+    return {
+        "daily_stock_performance": analytics.daily_performance(stock),
+        "moving_averages": analytics.moving_averages(stock),
+        "monthly_summary": analytics.monthly_summary(stock),
+        "aapl": analytics.symbol_history(stock, "AAPL"),
+    }
+
+
+def build_models_in_database(
+    spark: SparkSession,
+    url: str,
+    properties: dict | None = None,
+    source: str = "stock_data",
+    connections: int = 8,
+) -> None:
+    """Rebuild the dashboard's models inside the relational database that it reads.
+
+    The stock table is read once, in ranges of trading days over ``connections``
+    connections, and kept in the shared work folder while the models are built
+    from it.  Each model's table is replaced in full.
+    """
+    stock = jdbc_sinks.read_jdbc(spark, url, source, properties, "transaction_date", connections)
+    kept = work_dir(spark, "database-stock")
+    stock.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.BARS.fields]).write.parquet(kept)
+    for name, model in dashboard_models(spark.read.parquet(kept)).items():
+        jdbc_sinks.replace_table(model, url, name, properties, jdbc_sinks.model_column_types(model), connections)
+
+
 def build_analytics_models(
     spark: SparkSession,
     stock: DataFrame,
@@ -293,15 +357,8 @@ def build_analytics_models(
         stock.select(schemas.BAR_COLUMNS), base, loc("stock_by_symbol"),
         bucket_by="symbol", buckets=n, sort_by=["symbol", "transaction_date"],
     )
-    by_symbol = spark.table(base)
-    models = {
-        "daily_stock_performance": analytics.daily_performance(by_symbol),
-        "moving_averages": analytics.moving_averages(by_symbol),
-        "monthly_summary": analytics.monthly_summary(by_symbol),
-        "aapl": analytics.symbol_history(by_symbol, "AAPL"),
-    }
     counts = []
-    for name, df in models.items():
+    for name, df in dashboard_models(spark.table(base)).items():
         table = f"{prefix}{name}{suffix}"
         table_sinks.materialize(df, table, loc(name))
         counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows"))
@@ -317,12 +374,12 @@ def build_analytics_models(
 def store_bar_versions(spark: SparkSession, staged: DataFrame, name: str, location: str | None = None) -> None:
     """Store every version of each staged bar as the table ``name``.
 
-    The table is bucketed by symbol, so one symbol's history, or the whole table
-    as of a moment (:func:`versions.bars_as_of`) joined by symbol, reads without
-    a shuffle.
+    The table is bucketed by symbol and day, which spreads a symbol with many
+    revisions, and joins the table as of some moment (:func:`versions.bars_as_of`)
+    with other bars without moving it.
     """
-    found = versions.bar_versions(bar_ops.accepted_lines(staged)).repartition("symbol")
-    table_sinks.materialize(found, name, location, bucket_by="symbol", sort_by=["symbol", "transaction_date"])
+    keys = ["symbol", "transaction_date"]
+    table_sinks.materialize(versions.bar_versions(bar_ops.accepted_lines(staged)), name, location, bucket_by=keys, sort_by=keys)
 
 
 # --- the scheduled refresh ----------------------------------------------------------------

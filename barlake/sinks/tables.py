@@ -69,21 +69,26 @@ def write_directory_table(df: DataFrame, name: str, path: str | None = None) ->
     df.write.insertInto(name, overwrite=True)
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None, bucket_by: str | None = None,
+def materialize(df: DataFrame, name: str, path: str | None = None, bucket_by: str | list[str] | None = None,
                 buckets: int = 0, sort_by: list[str] | None = None) -> None:
     """Rebuild a model in full as a catalog table.
 
     With ``bucket_by`` the table is bucketed (and sorted within buckets), so
-    later windows and aggregates keyed on that column read it without a
-    shuffle.
+    later windows and aggregates keyed on these columns read it without a
+    shuffle.  Each bucket is written by one task, as a single file.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
     if bucket_by:
-        writer = writer.bucketBy(buckets or df.sparkSession.sparkContext.defaultParallelism, bucket_by)
+        keys = [bucket_by] if isinstance(bucket_by, str) else bucket_by
+        n = buckets or df.sparkSession.sparkContext.defaultParallelism
+        # The shuffle and the buckets use the same hash, so a partition is a bucket.
+        writer = df.repartition(n, *keys).write.bucketBy(n, *keys)
         if sort_by:
             writer = writer.sortBy(*sort_by)
+    else:
+        writer = df.write
+    writer = writer.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(name)
 
 

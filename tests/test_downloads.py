@@ -1,13 +1,16 @@
 """Numbering of long directories, mirror downloads and provider frames."""
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.functions import round_numeric
 from barlake.operators.bars import load_bars
 from barlake.operators.directory import slice_symbols
 from barlake.operators.ingest import fetch_history
-from barlake.plans.jobs import TableProvider
+from barlake.plans.jobs import TableProvider, update_price_history
 from barlake.schemas import DIRECTORY_FILE_HEADERS
 from barlake.sources.files import read_symbol_directory
 
@@ -57,3 +60,43 @@ def test_rounding_takes_exact_ties_to_the_even_digit(spark):
     df = spark.createDataFrame([(k, v) for k, v in cases.items()], "x double, wanted string")
     assert [r for r in df.select("x", "wanted", round_numeric("x").cast("string").alias("got")).collect()
             if r.wanted != r.got] == []
+
+
+DATES = pd.to_datetime(["2024-03-01", "2024-03-28"])
+
+
+def made_up_provider(symbol, period):
+    """Answers that stand for a history service: frames by date, failures and nothing."""
+    if symbol == "FAIL":
+        raise ConnectionError("made-up failure")
+    if symbol == "NONE":
+        return None
+    frame = pd.DataFrame(9.0, index=DATES, columns=["Open", "High", "Low", "Close", "Adj Close", "Volume"])
+    return frame.drop(columns="Volume") if symbol == "LACK" else frame
+
+
+def test_update_asks_for_the_shortest_period_that_closes_each_gap(spark, scratch_dir):
+    as_of = dt.date(2024, 3, 28)
+    stored = {"NOW": "2024-03-28", "LATE": "2024-03-22", "WEEK": "2024-03-24", "MONTH": "2024-02-29", "FAIL": "2023-03-29",
+              "OLD": "1999-01-04", "GONE": "2024-01-02"}
+    lines = [(f"symbol_hist/{s}", d, 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, s, 1, dt.datetime(2024, 3, 28)) for s, d in stored.items()]
+    spark.createDataFrame(lines, schemas.PRICE_BARS).write.parquet(f"{scratch_dir}/price_bars")
+    listed = [s for s in stored if s != "GONE"] + ["NEW", "NEW", "NONE", "LACK", None]
+    directory = spark.createDataFrame(list(enumerate(listed)), "line_no long, nasdaq_symbol string")
+
+    def update():
+        bars = update_price_history(spark, directory, made_up_provider, scratch_dir, as_of)
+        return {(r.symbol, str(r.transaction_date)): r.close for r in bars.collect()}
+
+    first = update()
+    log = spark.read.parquet(f"{scratch_dir}/fetch_runs").collect()
+    assert {(r.symbol, r.requested_period, r.status) for r in log} == {
+        ("LATE", "1mo", "ok"), ("WEEK", "5d", "ok"), ("MONTH", "1mo", "ok"), ("FAIL", "1y", "error"), ("OLD", "max", "ok"),
+        ("NEW", "max", "ok"), ("NONE", "max", "empty"), ("LACK", "max", "error")}
+    assert len(log) == 8
+    assert first == {**{(s, d): 1.0 for s, d in stored.items()},
+                     **{(s, str(d.date())): 9.0 for s in ("LATE", "WEEK", "MONTH", "OLD", "NEW") for d in DATES}}
+    # The second run asks again only where the first found nothing, and changes no bar.
+    assert update() == first
+    again = spark.read.parquet(f"{scratch_dir}/fetch_runs").groupBy("symbol").count().where("count > 1")
+    assert {r.symbol for r in again.collect()} == {"FAIL", "NONE", "LACK"}

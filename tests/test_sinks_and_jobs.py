@@ -202,3 +202,25 @@ def test_second_refresh_fetches_nothing_and_rebuilds_the_same_tables(spark, scra
     runs = spark.read.parquet(os.path.join(root, "lake", "fetch_runs"))
     assert runs.where(F.col("symbol") == "AAA").count() == 1
     assert runs.where(F.col("symbol") == "ERR").count() == 2
+
+
+def test_database_table_is_read_in_several_parts(spark, sf001):
+    url = f"jdbc:derby:memory:parts{uuid.uuid4().hex[:8]};create=true"
+    properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    stock = lq.stock_data(spark, sf001).limit(3000).persist()
+    repeated = stock.unionByName(stock)
+    jdbc_sinks.write_jdbc(repeated, url, "stock_data", properties, partitions=2)
+    back = jdbc_sinks.read_jdbc(spark, url, "stock_data", properties, "transaction_date", 4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sum(1 for n in back.groupBy(F.spark_partition_id()).count().collect() if n["count"]) > 1
+    assert spark_rows(back.toDF(*map(str.lower, back.columns)).select(stock.columns)) == spark_rows(repeated)
+    stock.unpersist()
+    empty = f"jdbc:derby:memory:empty{uuid.uuid4().hex[:8]};create=true"
+    jdbc_sinks.write_jdbc(repeated.limit(0), empty, "stock_data", properties)
+    assert jdbc_sinks.read_jdbc(spark, empty, "stock_data", properties, "transaction_date").count() == 0
+
+
+def test_each_bucket_is_one_file(spark, sf001, scratch_dir):
+    name = "bucketed_" + uuid.uuid4().hex[:8]
+    table_sinks.materialize(lq.stock_data(spark, sf001).repartition(7), name, f"{scratch_dir}/t", bucket_by="symbol", buckets=5)
+    assert len(spark.table(name).inputFiles()) <= 5
