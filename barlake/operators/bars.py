@@ -14,6 +14,8 @@ of landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +162,30 @@ def in_period(date: Column | str, period: str, as_of) -> Column:
     return cond
 
 
+def may_be_of_symbols(symbols: Iterable[str]) -> Column:
+    """True for every staged line of these symbols, and few others.
+
+    A test on the raw column that Parquet scans can use to skip row groups; the
+    exact match follows on the merged bars.  Lines without a symbol of their own
+    (null, empty or white space, which sorts before ``!``) may be of any.
+    """
+    own = F.col("symbol")
+    return own.isin(sorted(set(symbols))) | own.isNull() | (own < "!")
+
+
+def may_fall_in_period(period: str, as_of) -> Column:
+    """True for every staged line whose day lies in the period, and few others.
+
+    Dates are compared as text, as they arrive; those after white space may be any.
+    """
+    day, end = F.col("trade_date"), F.to_date(F.lit(str(as_of)))
+    start = period_start_exclusive(period, end)
+    inside = day < F.date_format(F.date_add(end, 1), "yyyy-MM-dd")
+    if start is not None:
+        inside = inside & (day > F.date_format(start, "yyyy-MM-dd"))
+    return inside | (day < "!")
+
+
 def filter_period(bars: DataFrame, period: str, as_of) -> DataFrame:
     """Bars whose transaction_date lies in the trailing ``period`` ending on ``as_of``."""
     return bars.where(in_period("transaction_date", period, as_of))

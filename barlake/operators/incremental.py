@@ -6,9 +6,9 @@ rerun skips those it finds unchanged.  A delivery that has gained lines since
 is applied again.  Only what new deliveries touch is recomputed:
 
 * the bars store rewrites the hash buckets of the symbols delivered;
-* the monthly summary recomputes the (symbol, month) pairs delivered;
-* the moving averages recompute each delivered symbol from its earliest
-  delivered day onward, seeded with the 49 stock rows before that day.
+* the monthly summary recomputes the (symbol, month) pairs with a changed bar;
+* the moving averages recompute each changed symbol from its earliest changed
+  day onward, seeded with the 49 stock rows before that day.
 
 Every step is a pure function of the stored bars, so applying a delivery
 twice (after a crash between a write and the ledger update) gives the same
@@ -17,6 +17,7 @@ tables as applying it once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 
 from barlake.functions import month_start
 from barlake.operators import analytics, bars as bar_ops, facts
-from barlake.schemas import BAR_COLUMNS, STAGED_COLUMNS
+from barlake.schemas import BAR_COLUMNS, BARS, STAGED_COLUMNS
 from barlake.sinks.buckets import (
     BUCKET,
+    bucket_count,
     bucket_of,
+    read_buckets,
     read_table,
     replace_keys,
     rewrite_buckets,
     touched_buckets,
+    write_buckets,
 )
 
 DELIVERY_KEY = ["source_file", "fetch_id", "fetched_at"]
@@ -53,6 +57,10 @@ class IncrementalLake:
     def ledger(self) -> str:
         return f"{self.root.rstrip('/')}/delivery_ledger"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root.rstrip('/')}/changes"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine"
@@ -99,34 +107,75 @@ def read_quarantine(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
 
 def merge_into_store(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> None:
     """Upsert accepted lines into the bars store: a key's newer delivery wins."""
-    updates = accepted.select(STORE_COLUMNS).withColumn(BUCKET, bucket_of("symbol", lake.buckets))
-
     def combine(existing, fresh):
         rows = fresh if existing is None else existing.select(fresh.columns).unionByName(fresh)
-        merged = bar_ops.newest_delivery(rows.drop(BUCKET))
-        return merged.select(STORE_COLUMNS).withColumn(BUCKET, bucket_of("symbol", lake.buckets))
+        return bar_ops.newest_delivery(rows).select(STORE_COLUMNS)
+
+    rewrite_buckets(spark, lake.bars, accepted.select(STORE_COLUMNS), combine, "symbol", lake.buckets)
+
+
+def changed_bars(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> DataFrame:
+    """The symbols and days whose stored bar ``accepted`` lines will add or change.
+
+    To be read before the lines are merged.  Most re-deliveries repeat what is
+    stored, and nothing needs to be recomputed for those.
+    """
+    fresh = bar_ops.newest_delivery(accepted.select(STORE_COLUMNS))
+    stored = _store_rows_for(spark, lake, fresh, STORE_COLUMNS)
+    keys = ["symbol", "transaction_date"]
+    if stored is None:
+        return fresh.select(keys)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*[c for c in BAR_COLUMNS if c not in keys])
+        return rows.select(*keys, F.struct(*bar_ops.DELIVERY_RANK).alias(f"{name}_rank"), values.alias(name))
 
-    rewrite_buckets(spark, lake.bars, updates, combine)
+    both = packed(fresh, "new").join(packed(stored, "old"), keys, "left")
+    changed = F.col("old").isNull() | ((F.col("new_rank") > F.col("old_rank")) & ~F.col("new").eqNullSafe(F.col("old")))
+    return both.where(changed).select(keys)
 
 
 def read_store(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
     """The stored bars, in the eight bar columns."""
-    return spark.read.parquet(lake.bars).select(BAR_COLUMNS)
+    return _stored_rows(spark, lake.bars, BARS)
 
 
-def _store_rows_for(spark: SparkSession, lake: IncrementalLake, keys: DataFrame) -> DataFrame:
-    """Stored bars of the symbols in ``keys``, reading only their buckets."""
-    hit = touched_buckets(keys.select(bucket_of("symbol", lake.buckets).alias(BUCKET)))
-    store = spark.read.parquet(lake.bars).where(F.col(BUCKET).isin(hit))
-    symbols = keys.select("symbol").distinct()
-    return store.join(symbols, "symbol", "left_semi").select(BAR_COLUMNS)
+def _stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The columns of ``schema`` from the bucketed table at ``path``, which may be missing."""
+    found, empty = read_buckets(spark, path), spark.createDataFrame([], schema)
+    return empty if found is None else found.select(empty.columns)
+
+
+def _store_rows_for(
+    spark: SparkSession, lake: IncrementalLake, keys: DataFrame, columns: list[str] = BAR_COLUMNS
+) -> DataFrame | None:
+    """Stored bars of the symbols in ``keys``, reading only their buckets; None without any."""
+    n = bucket_count(spark, lake.bars, lake.buckets)
+    store = read_buckets(spark, lake.bars, touched_buckets(keys.select(bucket_of("symbol", n).alias(BUCKET))))
+    if store is None:
+        return None
+    return store.join(keys.select("symbol").distinct(), "symbol", "left_semi").select(columns)
+
+
+def _changes_to_model(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> DataFrame:
+    """List the bars that ``accepted`` will change, and return them with those still listed.
+
+    A run that stops between the merge and the models leaves its list behind,
+    so the next run brings the models up to date for both.
+    """
+    changed_bars(spark, lake, accepted).write.parquet(f"{lake.changes}/listed/run=r{uuid.uuid4().hex}")
+    listed = spark.read.schema("symbol string, transaction_date date, run string").parquet(f"{lake.changes}/listed")
+    done = read_table(spark, f"{lake.changes}/done")
+    return listed if done is None else listed.join(done, "run", "left_anti")
 
 
 def refresh_monthly_summary(
-    spark: SparkSession, lake: IncrementalLake, directory: DataFrame, accepted: DataFrame
+    spark: SparkSession, lake: IncrementalLake, directory: DataFrame, changed: DataFrame
 ) -> None:
-    """Recompute the summary rows of the (symbol, month) pairs ``accepted`` touches."""
-    touched = accepted.select("symbol", month_start("transaction_date").alias("month")).distinct()
+    """Recompute the summary rows of the (symbol, month) pairs with a ``changed`` day."""
+    if changed.isEmpty():
+        return
+    touched = changed.select("symbol", month_start("transaction_date").alias("month")).distinct()
     bars = _store_rows_for(spark, lake, touched)
     month_rows = bars.withColumn("month", month_start("transaction_date")).join(
         touched, ["symbol", "month"], "left_semi"
@@ -136,10 +185,12 @@ def refresh_monthly_summary(
 
 
 def refresh_moving_averages(
-    spark: SparkSession, lake: IncrementalLake, directory: DataFrame, accepted: DataFrame
+    spark: SparkSession, lake: IncrementalLake, directory: DataFrame, changed: DataFrame
 ) -> None:
-    """Recompute each touched symbol's moving averages from its earliest delivered day."""
-    start = accepted.groupBy("symbol").agg(F.min("transaction_date").alias("from_date"))
+    """Recompute each symbol's moving averages from its earliest ``changed`` day."""
+    if changed.isEmpty():
+        return
+    start = changed.groupBy("symbol").agg(F.min("transaction_date").alias("from_date"))
     stock = facts.stock_bars(_store_rows_for(spark, lake, start), directory).join(start, "symbol")
     tail = stock.where(F.col("transaction_date") >= F.col("from_date"))
     # The 49 rows before the first recomputed day fill the longest frame.
@@ -186,11 +237,15 @@ def apply_deliveries(
     # so applying the same lines again rewrites the same folder.
     run_key = contents.agg(F.bit_xor(F.xxhash64(*contents.columns))).first()[0]
     bar_ops.rejected_lines(new).write.mode("overwrite").parquet(f"{lake.quarantine}/run={run_key}")
+    # Found by comparing with the stored bars, before these lines join them.
+    changed = _changes_to_model(spark, lake, accepted) if models else None
     merge_into_store(spark, lake, accepted)
     if "monthly_summary" in models:
-        refresh_monthly_summary(spark, lake, directory, accepted)
+        refresh_monthly_summary(spark, lake, directory, changed)
     if "moving_averages" in models:
-        refresh_moving_averages(spark, lake, directory, accepted)
+        refresh_moving_averages(spark, lake, directory, changed)
+    if models:
+        changed.select("run").distinct().write.mode("append").parquet(f"{lake.changes}/done")
     contents.write.mode("append").parquet(lake.ledger)
     accepted.unpersist()
     new.unpersist()
@@ -206,24 +261,22 @@ def initialize(spark: SparkSession, lake: IncrementalLake, staged: DataFrame, di
     from barlake.session import checkpointed
 
     merged = checkpointed(bar_ops.newest_delivery(bar_ops.accepted_lines(staged).drop("source_file")))
-    tag = bucket_of("symbol", lake.buckets)
     for frame, path in [
         (merged.select(STORE_COLUMNS), lake.bars),
         (analytics.monthly_summary(facts.stock_bars(merged, directory)), lake.monthly_summary),
         (analytics.moving_averages(facts.stock_bars(merged, directory)), lake.moving_averages),
     ]:
-        frame.withColumn(BUCKET, tag).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        n = bucket_count(spark, path, lake.buckets)
+        write_buckets(spark, path, frame.withColumn(BUCKET, bucket_of("symbol", n)), list(range(n)), n)
     bar_ops.rejected_lines(staged).write.mode("overwrite").parquet(f"{lake.quarantine}/run=initial")
     delivery_contents(staged).write.mode("overwrite").parquet(lake.ledger)
 
 
 def read_monthly_summary(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
-    return spark.read.parquet(lake.monthly_summary).select(
-        "symbol", "month", "avg_close_price", "total_volume", "avg_daily_movement"
-    )
+    return _stored_rows(spark, lake.monthly_summary, "symbol string, month date, avg_close_price double, "
+                        "total_volume long, avg_daily_movement double")
 
 
 def read_moving_averages(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
-    return spark.read.parquet(lake.moving_averages).select(
-        "symbol", "transaction_date", "close", "moving_avg_20", "moving_avg_50"
-    )
+    return _stored_rows(spark, lake.moving_averages, "symbol string, transaction_date date, close double, "
+                        "moving_avg_20 double, moving_avg_50 double")

@@ -134,11 +134,9 @@ def extract_symbol_directory(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_history(spark: SparkSession, root: str, symbol: str = "AAPL") -> DataFrame:
     """Rebuild the single-symbol model as a table and read it back."""
-    from barlake.operators import analytics
-
     name = f"symbol_history{_unique_suffix()}"
     table_sinks.materialize(
-        analytics.symbol_history(lq.stock(spark, root), symbol), name, work_dir(spark, "symbol-history")
+        lq.symbol_history(spark, root, symbol), name, work_dir(spark, "symbol-history")
     )
     return spark.table(name)
 

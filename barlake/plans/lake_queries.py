@@ -56,6 +56,15 @@ def stock(spark: SparkSession, root: str) -> DataFrame:
     return facts.stock_bars(merged_bars(spark, root), cleaned_directory(spark, root))
 
 
+def stock_of(spark: SparkSession, root: str, symbols) -> DataFrame:
+    """Stock bars of a few symbols, and of lines whose symbol only the object name tells.
+
+    The filter on the raw column lets the scan skip other symbols' row groups.
+    """
+    staged = read_price_bars(spark, root).where(bar_ops.may_be_of_symbols(symbols))
+    return facts.stock_bars(bar_ops.load_bars(staged), cleaned_directory(spark, root))
+
+
 def etf(spark: SparkSession, root: str) -> DataFrame:
     return facts.etf_bars(merged_bars(spark, root), cleaned_directory(spark, root))
 
@@ -113,7 +122,8 @@ def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
 def filter_period(
     spark: SparkSession, root: str, period: str = DEFAULT_PERIOD, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    return bar_ops.filter_period(merged_bars(spark, root), period, as_of)
+    staged = read_price_bars(spark, root).where(bar_ops.may_fall_in_period(period, as_of))
+    return bar_ops.filter_period(bar_ops.load_bars(staged), period, as_of)
 
 
 def symbol_from_filename(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +225,7 @@ def etf_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_history(spark: SparkSession, root: str, symbol: str = "AAPL") -> DataFrame:
-    return analytics.symbol_history(stock(spark, root), symbol)
+    return analytics.symbol_history(stock_of(spark, root, [symbol]), symbol)
 
 
 # --- dashboard questions ---------------------------------------------------------
@@ -226,11 +236,11 @@ def top_volume_symbols(spark: SparkSession, root: str, n: int = 100) -> DataFram
 
 
 def symbol_moving_average(spark: SparkSession, root: str, symbol: str = "AMZN") -> DataFrame:
-    return analytics.moving_average_series(stock(spark, root), symbol)
+    return analytics.moving_average_series(stock_of(spark, root, [symbol]), symbol)
 
 
 def basket_daily_change(spark: SparkSession, root: str, symbols=tuple(analytics.MAANG)) -> DataFrame:
-    return analytics.basket_daily_change(stock(spark, root), symbols)
+    return analytics.basket_daily_change(stock_of(spark, root, symbols), symbols)
 
 
 def recent_daily_performance(

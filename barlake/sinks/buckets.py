@@ -1,26 +1,27 @@
-"""Parquet tables kept in hash buckets of a key, rewritten bucket by bucket.
+"""Parquet tables kept in hash buckets of a key, changed bucket by bucket.
 
 Incremental refreshes and streaming batches change a small part of a large
-table.  Keeping the table partitioned by ``bucket = pmod(xxhash64(key), n)``
-lets a writer rewrite only the buckets a batch touches: it reads those
-buckets (partition pruning skips the rest), combines them with the batch,
-checkpoints the result to cut its lineage from the files it is about to
-replace (a new table has none), and writes it back with dynamic partition
-overwrite.  Rewriting a bucket with the same input gives the same rows, so a
-retried or replayed batch leaves the table as one run would.
+table.  A writer reads the buckets that a batch touches, combines them with the
+batch and writes their new contents to a new folder.  It then appends one small
+file to the table's commits, which name the folder that holds each bucket.
+Readers follow the commits, so a stop at any point leaves the table as it was
+before or as it is after, never between.
+
+A table has one writer at a time.  Folders that no commit names any more are
+left in place for readers that still use them; remove them when none do.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.session import checkpointed
-
 BUCKET = "bucket"
+_COMMITS = "version long, bucket int, folder string, buckets int"
 
 
 def bucket_of(key: str | Column, buckets: int) -> Column:
@@ -29,7 +30,7 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet files at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
@@ -38,6 +39,48 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _current(spark: SparkSession, path: str) -> dict[int, tuple]:
+    """Each bucket's newest commit; at most one row per bucket reaches the driver."""
+    commits = read_table(spark, f"{path}/commits")
+    if commits is None:
+        return {}
+    newest = commits.groupBy(BUCKET).agg(F.max(F.struct("version", "folder", "buckets")).alias("last"))
+    return {r[BUCKET]: r["last"] for r in newest.collect()}
+
+
+def bucket_count(spark: SparkSession, path: str, otherwise: int) -> int:
+    """The number of buckets that the table was made with, or ``otherwise`` for a new one."""
+    return next((last["buckets"] for last in _current(spark, path).values()), otherwise)
+
+
+def read_buckets(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame | None:
+    """The table's rows with their ``bucket``, or None if it holds none.
+
+    With ``only`` no other bucket's files are opened.
+    """
+    folders = [f"{path}/data/run={last['folder']}/{BUCKET}={b}" for b, last in sorted(_current(spark, path).items())
+               if last["folder"] and (only is None or b in only)]
+    if not folders:
+        return None
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("run")
+
+
+def write_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: list[int], buckets: int) -> None:
+    """Replace the contents of the ``touched`` buckets with ``rows``, which carry their ``bucket``.
+
+    A touched bucket without rows becomes empty.  Adaptive execution lets
+    several tasks write a bucket that is large.
+    """
+    run = f"r{uuid.uuid4().hex}"
+    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/data/run={run}")
+    written = read_table(spark, f"{path}/data/run={run}")
+    filled = set() if written is None else set(touched_buckets(written))
+    version = 1 + max((last["version"] for last in _current(spark, path).values()), default=0)
+    commit = [(version, b, run if b in filled else None, buckets) for b in touched]
+    # One file, so the commit takes effect whole or not at all.
+    spark.createDataFrame(commit, _COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
 def touched_buckets(updates: DataFrame) -> list[int]:
     """Bucket numbers present in ``updates``; at most the table's bucket count."""
     return sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
@@ -48,29 +91,21 @@ def rewrite_buckets(
     path: str,
     updates: DataFrame,
     combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    key: str,
+    buckets: int,
 ) -> None:
-    """Rewrite the buckets of ``path`` touched by ``updates``.
+    """Rewrite the buckets of ``path`` that ``updates`` touch by their ``key``.
 
-    ``updates`` carries the table's columns including ``bucket``.
-    ``combine(existing, updates)`` returns the new contents of the touched
-    buckets, given their current rows (None for a new table).
+    ``combine(existing, updates)`` returns the new contents of those buckets,
+    given their current rows (None if there are none).  A table that exists
+    keeps its own number of buckets.
     """
-    buckets = touched_buckets(updates)
-    if not buckets:
-        return
-    current = read_table(spark, path)
-    existing = current.where(F.col(BUCKET).isin(buckets)) if current is not None else None
-    fresh = combine(existing, updates)
-    if current is not None:
-        # The new contents are computed from the files they replace.
-        fresh = checkpointed(fresh)
-    (
-        fresh.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    n = bucket_count(spark, path, buckets)
+    hit = touched_buckets(updates.select(bucket_of(key, n).alias(BUCKET)))
+    if hit:
+        existing = read_buckets(spark, path, hit)
+        fresh = combine(existing.drop(BUCKET) if existing is not None else None, updates)
+        write_buckets(spark, path, fresh.withColumn(BUCKET, bucket_of(key, n)), hit, n)
 
 
 def replace_keys(
@@ -91,30 +126,13 @@ def replace_keys(
     ``drop_condition(existing, touched)`` narrows what is replaced within a
     key (for example only days from a given date on).
     """
-    tagged_touched = touched.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-    tagged_rows = rows.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-    # Buckets of touched keys, including keys that end up with no rows.
-    marker = tagged_touched.select(BUCKET).distinct()
-    buckets_hit = touched_buckets(marker)
-    if not buckets_hit:
-        return
-    current = read_table(spark, path)
-    if current is None:
-        fresh = tagged_rows
-    else:
-        existing = current.where(F.col(BUCKET).isin(buckets_hit))
+    def combine(existing: DataFrame | None, keys: DataFrame) -> DataFrame:
+        if existing is None:
+            return rows
         if drop_condition is None:
-            kept = existing.join(tagged_touched.select(key_cols), key_cols, "left_anti")
+            kept = existing.join(keys.select(key_cols), key_cols, "left_anti")
         else:
-            kept = existing.join(
-                tagged_touched.drop(BUCKET), drop_condition(existing, tagged_touched), "left_anti"
-            )
-        # The new contents are computed from the files they replace.
-        fresh = checkpointed(kept.unionByName(tagged_rows.select(kept.columns)))
-    (
-        fresh.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+            kept = existing.join(keys, drop_condition(existing, keys), "left_anti")
+        return kept.unionByName(rows.select(kept.columns))
+
+    rewrite_buckets(spark, path, touched, combine, bucket_key, buckets)

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake import schemas
 from barlake.operators.ingest import STATUS_COLUMNS
-from barlake.sinks.buckets import replace_keys
+from barlake.session import checkpointed
+from barlake.sinks.buckets import read_buckets, replace_keys
 
 
 def status_updates(runs: DataFrame) -> DataFrame:
@@ -56,8 +57,9 @@ def start_fetch_status(
     updates = status_updates(reader.parquet(source))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        keys = batch.select("symbol")
-        replace_keys(batch.sparkSession, table_path, batch, keys, ["symbol"], "symbol", buckets)
+        # Read for the buckets it touches and again for its rows, aggregated once.
+        rows = checkpointed(batch)
+        replace_keys(batch.sparkSession, table_path, rows, rows.select("symbol"), ["symbol"], "symbol", buckets)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -72,4 +74,9 @@ def start_fetch_status(
 
 
 def read_status(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(STATUS_COLUMNS)
+    """The stored status of every symbol requested so far."""
+    found = read_buckets(spark, table_path)
+    if found is None:
+        empty = spark.createDataFrame([], schemas.FETCH_RUNS)
+        return status_updates(empty).select(STATUS_COLUMNS)
+    return found.select(STATUS_COLUMNS)

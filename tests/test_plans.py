@@ -4,8 +4,9 @@ import os
 import uuid
 
 
-from barlake.operators import analytics
+from barlake.operators import analytics, bars as bar_ops
 from barlake.plans import jobs, lake_queries as lq
+from tests.frames import spark_rows
 
 
 def plan_of(df) -> str:
@@ -69,11 +70,8 @@ def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
     staged = read_price_bars(spark, sf001)
     incremental.initialize(spark, lake, staged, lq.cleaned_directory(spark, sf001))
     one_symbol = lq.accepted(spark, sf001).where("symbol = 'QVX'").limit(1)
-    plan = plan_of(incremental._store_rows_for(spark, lake, one_symbol))
-    # One touched bucket plans as an equality, several as IN.
-    scan = next(line for line in plan.split("\n") if "FileScan" in line and "/bars]" in line)
-    assert "PartitionFilters: [isnotnull(bucket" in scan
-    assert " IN (" in scan or "(bucket#" in scan and " = " in scan
+    files = incremental._store_rows_for(spark, lake, one_symbol).inputFiles()
+    assert len({f.split("bucket=")[1].split("/")[0] for f in files if "bucket=" in f}) == 1
 
 
 def test_joins_start_no_job_and_broadcast_by_measured_size(spark):
@@ -91,3 +89,23 @@ def test_joins_start_no_job_and_broadcast_by_measured_size(spark):
     assert "SortMergeJoin" in plan_of(pending)
     assert {r.symbol for r in pending.collect()} == {"S5", "S6", "S7", "S8"}
     assert "BroadcastHashJoin" in pending._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_symbol_and_period_filters_reach_the_staged_scan(spark, sf001):
+    for query, pushed in [
+        (lq.symbol_history(spark, sf001, "QVX"), "EqualTo(symbol,QVX)"),
+        (lq.symbol_moving_average(spark, sf001, "QVX"), "EqualTo(symbol,QVX)"),
+        (lq.basket_daily_change(spark, sf001, ["QVX", "FYYB"]), "In(symbol, [FYYB,QVX])"),
+        (lq.filter_period(spark, sf001, "1mo", "2024-03-31"), "GreaterThan(trade_date,2024-02-29)"),
+    ]:
+        filters = [line for line in plan_of(query).split("\n") if "FileScan" in line and "/price_bars" in line]
+        assert filters and all(pushed in line for line in filters), pushed
+
+
+def test_filters_on_raw_columns_lose_nothing(spark, odd):
+    whole = lq.stock_data(spark, odd)
+    assert spark_rows(lq.symbol_history(spark, odd, "QVX")) == spark_rows(analytics.symbol_history(whole, "QVX"))
+    assert lq.symbol_history(spark, odd, "QVX").count() > 0
+    for period in ("1mo", "ytd", "10y", "max"):
+        want = bar_ops.filter_period(lq.load_bars(spark, odd), period, "2022-03-31")
+        assert spark_rows(lq.filter_period(spark, odd, period, "2022-03-31")) == spark_rows(want)

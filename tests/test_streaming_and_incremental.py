@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import analytics, bars as bar_ops, facts, ingest, incremental
+from barlake.sinks import buckets
 from barlake.streaming import bar_ingest, fetch_status, monthly_summary
 from tests.frames import spark_rows
 
@@ -137,3 +138,46 @@ def test_stop_before_the_ledger_is_written_repeats_no_rejected_line(spark, stage
     incremental.apply_deliveries(spark, lake, staged, directory, models=())
     assert spark_rows(incremental.read_quarantine(spark, lake)) == spark_rows(bar_ops.rejected_lines(staged))
     assert spark_rows(incremental.read_store(spark, lake)) == spark_rows(bar_ops.load_bars(staged))
+
+
+def test_a_stop_before_the_commit_leaves_the_table_whole(spark, scratch_dir, monkeypatch):
+    def put(values, n=4):
+        rows = spark.createDataFrame(values, "k string, v int")
+        buckets.replace_keys(spark, scratch_dir, rows.where("v >= 0"), rows.select("k"), ["k"], "k", n)
+
+    def stored():
+        return {r.k: r.v for r in buckets.read_buckets(spark, scratch_dir).collect()}
+
+    put([("a", 1), ("b", 2), ("c", 3)])
+    with monkeypatch.context() as patched:
+        patched.setattr(spark, "createDataFrame", lambda *a, make=spark.createDataFrame, **k: (
+            make(*a, **k) if a[1] != buckets._COMMITS else pytest.fail("made-up stop")))
+        with pytest.raises(pytest.fail.Exception):
+            put([("a", 9), ("d", 9)])
+    assert stored() == {"a": 1, "b": 2, "c": 3}
+    # The table keeps its own bucket count, and a key whose rows all go is gone.
+    put([("a", 5), ("b", -1), ("e", 6)], n=7)
+    assert stored() == {"a": 5, "c": 3, "e": 6}
+    assert buckets.bucket_count(spark, scratch_dir, 7) == 4
+    put([("a", -1), ("c", -1), ("e", -1)])
+    assert buckets.read_buckets(spark, scratch_dir) is None
+
+
+def test_models_catch_up_after_a_stop_behind_the_merge(spark, odd, scratch_dir, monkeypatch):
+    staged = spark.read.parquet(f"{odd}/price_bars.parquet")
+    directory = spark.read.parquet(f"{odd}/listings.parquet").where("test_issue = 'N'")
+    lake = incremental.IncrementalLake(scratch_dir, buckets=4)
+    earlier = staged.where("fetched_at < '2025-06-01'")
+    incremental.initialize(spark, lake, earlier, directory)
+
+    def stop(*args):
+        raise InterruptedError("made-up stop")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "refresh_monthly_summary", stop)
+        with pytest.raises(InterruptedError):
+            incremental.apply_deliveries(spark, lake, staged, directory)
+    incremental.apply_deliveries(spark, lake, staged, directory)
+    stock = facts.stock_bars(bar_ops.load_bars(staged), directory)
+    assert spark_rows(incremental.read_monthly_summary(spark, lake)) == spark_rows(analytics.monthly_summary(stock))
+    assert spark_rows(incremental.read_moving_averages(spark, lake)) == spark_rows(analytics.moving_averages(stock))
