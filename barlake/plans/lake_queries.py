@@ -20,6 +20,9 @@ from barlake.operators import (
     bars as bar_ops,
     directory as dir_ops,
     facts,
+    forecast,
+    gaps,
+    growth,
     ingest,
     monitoring,
     peers,
@@ -365,3 +368,23 @@ def correlated_peers(spark: SparkSession, root: str, k: int = 5, m: int = 250) -
 
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
     return analytics.weekly_bars(merged_bars(spark, root))
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return gaps.history_gaps(merged_bars(spark, root))
+
+
+def download_failure_causes(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.failure_causes(read_fetch_runs(spark, root))
+
+
+def stock_factsheets(spark: SparkSession, root: str, m: int = 250) -> DataFrame:
+    return growth.stock_factsheets(rebase_adjusted_close(spark, root), cleaned_directory(spark, root), m)
+
+
+def backtest_momentum(spark: SparkSession, root: str, g: int = 5) -> DataFrame:
+    return growth.backtest_momentum(rebase_adjusted_close(spark, root), cleaned_directory(spark, root), g)
+
+
+def forecast_volume(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+    return forecast.forecast_volume(stock(spark, root), cutoff)

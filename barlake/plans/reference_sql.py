@@ -15,7 +15,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 SHARED_VIEWS = "lake_views"
 REBASED_VIEWS = "rebased_views"
-ON_REBASED_VIEWS = {"rebase_adjusted_close", "market_index", "correlated_peers"}
+ON_REBASED_VIEWS = {"rebase_adjusted_close", "market_index", "correlated_peers", "stock_factsheets", "backtest_momentum"}
 
 
 def names() -> list[str]:
