@@ -73,6 +73,12 @@ def test_a_complete_newest_delivery_keeps_its_values_exactly(spark):
     assert [r.adjusted_close for r in got] == values
 
 
+def test_parts_of_the_series_follow_the_input(spark):
+    lines = bar_ops.accepted_lines(staged(spark, ("A", 2, 1, 1.0), ("B", 2, 1, 2.0)))
+    few, many = (adjusted.rebased_closes(lines.repartition(n)).rdd.getNumPartitions() for n in (2, 6))
+    assert many == 3 * few > 6
+
+
 def test_index_of_two_stocks(spark):
     directory = spark.createDataFrame(
         [("A", "N"), ("A", "N"), ("B", "n "), ("E", "Y"), (None, "N")], "symbol string, etf string")
