@@ -87,7 +87,7 @@ def rejected_lines(staged: DataFrame) -> DataFrame:
     )
 
 
-def newest_delivery(lines: DataFrame) -> DataFrame:
+def newest_delivery(lines: DataFrame, within: Iterable[str] = (), also: Iterable[Column] = ()) -> DataFrame:
     """One bar per (symbol, transaction_date): the newest delivery wins.
 
     ``lines`` needs the eight bar columns plus ``fetched_at`` and
@@ -95,19 +95,22 @@ def newest_delivery(lines: DataFrame) -> DataFrame:
     greatest values; identical lines count once.  The result does not depend
     on input order, and merging the result again with the same input
     changes nothing.
+
+    ``within`` names columns that follow from a bar's symbol and day, by which
+    ``lines`` may already lie together; ``also`` are further aggregates of a
+    bar's lines.  Both are returned after the bar's own columns.
     """
     ranked = F.struct(*[F.col(c) for c in DELIVERY_RANK])
-    return (
-        lines.groupBy("symbol", "transaction_date")
-        .agg(F.max(ranked).alias("best"))
-        .select(
-            "transaction_date",
-            *[F.col(f"best.{c}").alias(c) for c in PRICE_COLUMNS],
-            F.col("best.volume").alias("volume"),
-            "symbol",
-            F.col("best.fetched_at").alias("fetched_at"),
-            F.col("best.fetch_id").alias("fetch_id"),
-        )
+    keys = ["symbol", "transaction_date"]
+    merged = lines.groupBy(*keys, *within).agg(F.max(ranked).alias("best"), *also)
+    return merged.select(
+        "transaction_date",
+        *[F.col(f"best.{c}").alias(c) for c in PRICE_COLUMNS],
+        F.col("best.volume").alias("volume"),
+        "symbol",
+        F.col("best.fetched_at").alias("fetched_at"),
+        F.col("best.fetch_id").alias("fetch_id"),
+        *[c for c in merged.columns if c not in (*keys, "best")],
     )
 
 

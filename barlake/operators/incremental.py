@@ -33,13 +33,16 @@ from barlake.sinks.buckets import (
     read_buckets,
     read_table,
     replace_keys,
-    rewrite_buckets,
     touched_buckets,
     write_buckets,
 )
 
 DELIVERY_KEY = ["source_file", "fetch_id", "fetched_at"]
 STORE_COLUMNS = BAR_COLUMNS + ["fetched_at", "fetch_id"]
+_VALUES = [c for c in BAR_COLUMNS if c not in ("symbol", "transaction_date")]
+
+# At most so many tasks write one bucket of the bars store.
+_PARTS_PER_BUCKET = 32
 
 
 @dataclass
@@ -105,34 +108,57 @@ def read_quarantine(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
     )
 
 
-def merge_into_store(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> None:
-    """Upsert accepted lines into the bars store: a key's newer delivery wins."""
-    def combine(existing, fresh):
-        rows = fresh if existing is None else existing.select(fresh.columns).unionByName(fresh)
-        return bar_ops.newest_delivery(rows).select(STORE_COLUMNS)
+def _newest_by_bucket(lines: DataFrame, buckets: int, also=()) -> DataFrame:
+    """The newest delivery of each bar with its bucket, merged and dealt to the buckets in one shuffle.
 
-    rewrite_buckets(spark, lake.bars, accepted.select(STORE_COLUMNS), combine, "symbol", lake.buckets)
+    A bucket's days are dealt into parts, so that several tasks share a large bucket.
+    """
+    part = F.pmod(F.xxhash64("transaction_date"), F.lit(_PARTS_PER_BUCKET))
+    dealt = lines.withColumn(BUCKET, bucket_of("symbol", buckets)).withColumn("_part", part).repartition(BUCKET, "_part")
+    return bar_ops.newest_delivery(dealt, [BUCKET, "_part"], also).drop("_part")
 
 
-def changed_bars(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> DataFrame:
-    """The symbols and days whose stored bar ``accepted`` lines will add or change.
+@dataclass
+class MergedBars:
+    """New contents of the store's buckets that a delivery touches.
 
-    To be read before the lines are merged.  Most re-deliveries repeat what is
-    stored, and nothing needs to be recomputed for those.
+    ``rows`` carry their bucket and, as ``before``, the values stored so far.
     """
-    fresh = bar_ops.newest_delivery(accepted.select(STORE_COLUMNS))
-    stored = _store_rows_for(spark, lake, fresh, STORE_COLUMNS)
-    keys = ["symbol", "transaction_date"]
-    if stored is None:
-        return fresh.select(keys)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct(*[c for c in BAR_COLUMNS if c not in keys])
-        return rows.select(*keys, F.struct(*bar_ops.DELIVERY_RANK).alias(f"{name}_rank"), values.alias(name))
+    rows: DataFrame
+    touched: list[int]
+    buckets: int
+
+
+def merged_with_store(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> MergedBars:
+    """Merge accepted lines with the stored bars of their buckets: a key's newer delivery wins."""
+    n = bucket_count(spark, lake.bars, lake.buckets)
+    touched = touched_buckets(accepted.select(bucket_of("symbol", n).alias(BUCKET)))
+    rows = accepted.select(*STORE_COLUMNS, F.lit(False).alias("stored"))
+    stored = read_buckets(spark, lake.bars, touched)
+    if stored is not None:
+        rows = stored.select(*STORE_COLUMNS, F.lit(True).alias("stored")).unionByName(rows)
+    before = F.max(F.when(F.col("stored"), F.struct(*_VALUES))).alias("before")
+    return MergedBars(_newest_by_bucket(rows, n, [before]), touched, n)
+
+
+def merge_into_store(
+    spark: SparkSession, lake: IncrementalLake, accepted: DataFrame, merged: MergedBars | None = None
+) -> None:
+    """Upsert accepted lines into the bars store, or what :func:`merged_with_store` made of them."""
+    new = merged or merged_with_store(spark, lake, accepted)
+    if new.touched:
+        write_buckets(spark, lake.bars, new.rows.select(*STORE_COLUMNS, BUCKET), new.touched, new.buckets, dealt=True)
+
+
+def changed_bars(merged: DataFrame) -> DataFrame:
+    """The symbols and days whose stored bar is added or changed by a merge.
 
-    both = packed(fresh, "new").join(packed(stored, "old"), keys, "left")
-    changed = F.col("old").isNull() | ((F.col("new_rank") > F.col("old_rank")) & ~F.col("new").eqNullSafe(F.col("old")))
-    return both.where(changed).select(keys)
+    Most re-deliveries repeat what is stored, and nothing needs to be
+    recomputed for those.
+    """
+    same = F.struct(*_VALUES).eqNullSafe(F.col("before"))
+    return merged.where(F.col("before").isNull() | ~same).select("symbol", "transaction_date")
 
 
 def read_store(spark: SparkSession, lake: IncrementalLake) -> DataFrame:
@@ -150,20 +176,25 @@ def _store_rows_for(
     spark: SparkSession, lake: IncrementalLake, keys: DataFrame, columns: list[str] = BAR_COLUMNS
 ) -> DataFrame | None:
     """Stored bars of the symbols in ``keys``, reading only their buckets; None without any."""
-    n = bucket_count(spark, lake.bars, lake.buckets)
-    store = read_buckets(spark, lake.bars, touched_buckets(keys.select(bucket_of("symbol", n).alias(BUCKET))))
+    store = _store_buckets_for(spark, lake, keys)
     if store is None:
         return None
     return store.join(keys.select("symbol").distinct(), "symbol", "left_semi").select(columns)
 
 
-def _changes_to_model(spark: SparkSession, lake: IncrementalLake, accepted: DataFrame) -> DataFrame:
-    """List the bars that ``accepted`` will change, and return them with those still listed.
+def _store_buckets_for(spark: SparkSession, lake: IncrementalLake, keys: DataFrame) -> DataFrame | None:
+    """All stored bars of the buckets that hold the symbols in ``keys``; None without any."""
+    n = bucket_count(spark, lake.bars, lake.buckets)
+    return read_buckets(spark, lake.bars, touched_buckets(keys.select(bucket_of("symbol", n).alias(BUCKET))))
+
+
+def _changes_to_model(spark: SparkSession, lake: IncrementalLake, merged: DataFrame) -> DataFrame:
+    """List the bars that a merge will change, and return them with those still listed.
 
     A run that stops between the merge and the models leaves its list behind,
     so the next run brings the models up to date for both.
     """
-    changed_bars(spark, lake, accepted).write.parquet(f"{lake.changes}/listed/run=r{uuid.uuid4().hex}")
+    changed_bars(merged).write.parquet(f"{lake.changes}/listed/run=r{uuid.uuid4().hex}")
     listed = spark.read.schema("symbol string, transaction_date date, run string").parquet(f"{lake.changes}/listed")
     done = read_table(spark, f"{lake.changes}/done")
     return listed if done is None else listed.join(done, "run", "left_anti")
@@ -237,9 +268,13 @@ def apply_deliveries(
     # so applying the same lines again rewrites the same folder.
     run_key = contents.agg(F.bit_xor(F.xxhash64(*contents.columns))).first()[0]
     bar_ops.rejected_lines(new).write.mode("overwrite").parquet(f"{lake.quarantine}/run={run_key}")
-    # Found by comparing with the stored bars, before these lines join them.
-    changed = _changes_to_model(spark, lake, accepted) if models else None
-    merge_into_store(spark, lake, accepted)
+    merged = merged_with_store(spark, lake, accepted)
+    if models:
+        # Read for the changes, which are listed before the store has them, and for the store.
+        merged.rows.persist()
+        changed = _changes_to_model(spark, lake, merged.rows)
+    merge_into_store(spark, lake, accepted, merged)
+    merged.rows.unpersist()
     if "monthly_summary" in models:
         refresh_monthly_summary(spark, lake, directory, changed)
     if "moving_averages" in models:
@@ -260,9 +295,10 @@ def initialize(spark: SparkSession, lake: IncrementalLake, staged: DataFrame, di
     """
     from barlake.session import checkpointed
 
-    merged = checkpointed(bar_ops.newest_delivery(bar_ops.accepted_lines(staged).drop("source_file")))
+    n = bucket_count(spark, lake.bars, lake.buckets)
+    merged = checkpointed(_newest_by_bucket(bar_ops.accepted_lines(staged).drop("source_file"), n))
+    write_buckets(spark, lake.bars, merged.select(*STORE_COLUMNS, BUCKET), list(range(n)), n, dealt=True)
     for frame, path in [
-        (merged.select(STORE_COLUMNS), lake.bars),
         (analytics.monthly_summary(facts.stock_bars(merged, directory)), lake.monthly_summary),
         (analytics.moving_averages(facts.stock_bars(merged, directory)), lake.moving_averages),
     ]:

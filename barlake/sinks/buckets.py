@@ -65,14 +65,18 @@ def read_buckets(spark: SparkSession, path: str, only: list[int] | None = None)
     return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("run")
 
 
-def write_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: list[int], buckets: int) -> None:
+def write_buckets(
+    spark: SparkSession, path: str, rows: DataFrame, touched: list[int], buckets: int, dealt: bool = False
+) -> None:
     """Replace the contents of the ``touched`` buckets with ``rows``, which carry their ``bucket``.
 
     A touched bucket without rows becomes empty.  Adaptive execution lets
-    several tasks write a bucket that is large.
+    several tasks write a bucket that is large.  Rows that are ``dealt`` lie
+    together by bucket already and are written where they are.
     """
     run = f"r{uuid.uuid4().hex}"
-    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/data/run={run}")
+    placed = rows if dealt else rows.hint("rebalance", BUCKET)
+    placed.write.partitionBy(BUCKET).parquet(f"{path}/data/run={run}")
     written = read_table(spark, f"{path}/data/run={run}")
     filled = set() if written is None else set(touched_buckets(written))
     version = 1 + max((last["version"] for last in _current(spark, path).values()), default=0)

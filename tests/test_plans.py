@@ -74,6 +74,18 @@ def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
     assert len({f.split("bucket=")[1].split("/")[0] for f in files if "bucket=" in f}) == 1
 
 
+def test_merge_into_the_store_moves_bars_once(spark, sf001, scratch_dir):
+    from barlake.operators import incremental
+    from barlake.sources.tables import read_price_bars
+
+    lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"), buckets=8)
+    staged = read_price_bars(spark, sf001)
+    incremental.initialize(spark, lake, staged.where("fetch_id % 2 = 0"), lq.cleaned_directory(spark, sf001))
+    merged = incremental.merged_with_store(spark, lake, lq.accepted(spark, sf001)).rows
+    assert plan_of(merged).count("Exchange") == 1
+    assert spark_rows(merged.select(incremental.BAR_COLUMNS)) == spark_rows(lq.load_bars(spark, sf001))
+
+
 def test_joins_start_no_job_and_broadcast_by_measured_size(spark):
     from barlake.operators import ingest
 
