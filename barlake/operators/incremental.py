@@ -88,8 +88,13 @@ def unapplied(spark: SparkSession, lake: IncrementalLake, staged: DataFrame) ->
     ledger = read_table(spark, lake.ledger)
     if ledger is None:
         return staged
-    contents = delivery_contents(staged)
+    contents = delivery_contents(staged).persist()
     new = contents.join(ledger, [contents[c].eqNullSafe(ledger[c]) for c in contents.columns], "left_anti")
+    unknown, all_of_them = new.count(), contents.count()
+    contents.unpersist()
+    # Mostly all deliveries are new, or none; then no line needs to be looked up.
+    if unknown in (0, all_of_them):
+        return staged if unknown else staged.limit(0)
     return staged.join(new, [staged[c].eqNullSafe(new[c]) for c in DELIVERY_KEY], "left_semi")
 
 

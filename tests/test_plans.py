@@ -86,6 +86,20 @@ def test_merge_into_the_store_moves_bars_once(spark, sf001, scratch_dir):
     assert spark_rows(merged.select(incremental.BAR_COLUMNS)) == spark_rows(lq.load_bars(spark, sf001))
 
 
+def test_lines_are_looked_up_only_if_some_deliveries_are_known(spark, sf001, scratch_dir):
+    from barlake.operators import incremental
+    from barlake.sources.tables import read_price_bars
+
+    lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"))
+    staged = read_price_bars(spark, sf001)
+    old, new = staged.where("fetch_id % 2 = 0"), staged.where("fetch_id % 2 = 1")
+    incremental.delivery_contents(old).write.parquet(lake.ledger)
+    for lines, looked_up, want in [(old, False, 0), (new, False, new.count()), (old.union(new), True, new.count())]:
+        found = incremental.unapplied(spark, lake, lines)
+        assert ("Join" in plan_of(found)) == looked_up
+        assert found.count() == want
+
+
 def test_joins_start_no_job_and_broadcast_by_measured_size(spark):
     from barlake.operators import ingest
 
