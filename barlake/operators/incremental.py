@@ -212,11 +212,10 @@ def refresh_monthly_summary(
     if changed.isEmpty():
         return
     touched = changed.select("symbol", month_start("transaction_date").alias("month")).distinct()
-    bars = _store_rows_for(spark, lake, touched)
-    month_rows = bars.withColumn("month", month_start("transaction_date")).join(
-        touched, ["symbol", "month"], "left_semi"
-    ).drop("month")
-    fresh = analytics.monthly_summary(facts.stock_bars(month_rows, directory))
+    # Picked after the bars of a month are summed up, so that sums are moved
+    # instead of bars; a short list of months still filters the bars first.
+    bars = _store_buckets_for(spark, lake, touched).select(BAR_COLUMNS)
+    fresh = analytics.monthly_summary(facts.stock_bars(bars, directory)).join(touched, ["symbol", "month"], "left_semi")
     replace_keys(spark, lake.monthly_summary, fresh, touched, ["symbol", "month"], "symbol", lake.buckets)
 
 
