@@ -1,10 +1,13 @@
 """Classifiers, page text, packing, vector search and URL lists."""
 
 import os
+import random
+import tracemalloc
 import zlib
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,7 +16,7 @@ from barlake.llm.packing import best_fit, pack_documents
 from barlake.llm.page_blocks import page_blocks
 from barlake.llm.quality import score_quality
 from barlake.llm.tokenizing import word_ids
-from barlake.llm.toxicity import label_model, score_toxicity
+from barlake.llm.toxicity import _telling_terms, label_model, score_toxicity
 from barlake.llm.training_pages import MARK, training_pages
 from barlake.llm.url_filters import apply_url_lists
 from barlake.llm.vector_search import top_inner_products
@@ -42,6 +45,23 @@ def test_scores_without_labels_and_of_odd_texts(spark):
     assert all(r.score < 0.01 for r in score_toxicity(docs, none).collect())
 
 
+def test_clean_texts_take_no_memory_when_terms_are_chosen():
+    rng = random.Random(1)
+
+    def peak(n):
+        # Made-up texts: many clean ones and five that count as toxic.
+        clean = [" ".join(str(rng.randrange(10**6)) for _ in range(200)) for _ in range(n)]
+        texts = pa.array(clean + ["toxic words here"] * 5)
+        tracemalloc.start()
+        _telling_terms(texts, np.arange(len(texts)) >= n)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(600)
+    assert peak(5120) - peak(1024) < 2_000_000
+
+
 def test_label_model_without_labels():
     rng = np.random.default_rng(0)
     truth = rng.random(8000) < 0.4
