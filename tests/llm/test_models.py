@@ -15,7 +15,7 @@ from barlake.llm.html_extraction import extract_main_text, features, trained_mod
 from barlake.llm.packing import best_fit, pack_documents
 from barlake.llm.page_blocks import page_blocks
 from barlake.llm.quality import score_quality
-from barlake.llm.tokenizing import word_ids
+from barlake.llm.tokenizing import WordIds, word_ids
 from barlake.llm.toxicity import _telling_terms, label_model, score_toxicity
 from barlake.llm.training_pages import MARK, training_pages
 from barlake.llm.url_filters import apply_url_lists
@@ -110,6 +110,15 @@ def test_word_ids_equal_whole_texts():
         assert np.frombuffer(word_ids(vocabulary()).of_text(text.encode()), "<u4").tolist() == ids
 
 
+def test_latin_words_need_no_whole_encoder():
+    plain = Tokenizer.from_file(vocabulary())
+    words = WordIds(vocabulary())
+    words.tokenizer = None
+    for text in (*(f"aB{chr(code)}c {chr(code)}." for code in range(1, 0x250)), "ÉTÉ, Straße 12 it's"):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.of_text(text.encode()), "<u4").tolist() == ids
+
+
 def test_packing_is_gapless_and_tight(spark):
     texts = ["word " * n for n in (5000, 4095, 3000, 1000, 90, 3, 0)] + [None] + ["some text"] * 40
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
