@@ -85,16 +85,22 @@ class TableProvider:
 
         A column ``period`` of ``symbols`` asks for another period per symbol.
         Periods end on ``as_of``, or on the newest day that the mirror holds.
+        The requests, one row per symbol and period, are sent to the history,
+        which stays where its merge left it.
         """
         asked = F.col("period") if "period" in symbols.columns else F.lit(period)
         wanted = symbols.select("symbol", asked.alias("period")).where(F.col("symbol").isNotNull()).distinct()
-        as_of = self.as_of or bar_ops.accepted_lines(self.history).agg(F.max("transaction_date")).first()[0]
+        lines = bar_ops.accepted_lines(self.history)
+        as_of = self.as_of or lines.agg(F.max("transaction_date")).first()[0]
         bars = bar_ops.load_bars(self.history).withColumnRenamed("symbol", "_symbol")
         inside = F.lit(False)
         for p in bar_ops.PERIODS:
             inside = inside | ((F.col("period") == p) & bar_ops.in_period("transaction_date", p, as_of))
-        # One join serves both: a symbol without a bar in its period comes back alone.
-        got = wanted.join(bars, (F.col("symbol") == F.col("_symbol")) & inside, "left")
+        asked_for = (F.col("symbol") == F.col("_symbol")) & inside
+        days = lines.select(F.col("symbol").alias("_symbol"), "transaction_date")
+        held = days.join(F.broadcast(wanted), asked_for).select("symbol", "period").distinct()
+        missing = wanted.join(held, ["symbol", "period"], "left_anti")
+        got = bars.join(F.broadcast(wanted), asked_for).unionByName(missing, allowMissingColumns=True)
         return got.select(
             "symbol",
             "period",
@@ -162,7 +168,7 @@ def fetch_and_stage(
 
     run_id = uuid.uuid4().hex[:12]
     raw_path = f"{lake_root.rstrip('/')}/fetched/run={run_id}"
-    fetched.write.mode("overwrite").parquet(raw_path)
+    fetched.write.mode("overwrite").parquet(raw_path, compression="zstd")
     result = spark.read.parquet(raw_path)
 
     # Attempt ids: a per-run base plus a dense number per symbol, assigned
@@ -198,7 +204,7 @@ def fetch_and_stage(
         F.lit(run_at).cast("timestamp").alias("fetched_at"),
     )
     staged_path = f"{lake_root.rstrip('/')}/price_bars"
-    lines.write.mode("append").parquet(staged_path)
+    lines.write.mode("append").parquet(staged_path, compression="zstd")
     requested = spark.read.parquet(runs_path).where(
         F.col("requested_at") == F.lit(run_at).cast("timestamp")
     ).count()

@@ -31,7 +31,7 @@ def create_fact_table(spark: SparkSession, name: str, path: str | None = None) -
     """Create a fact table if absent: declared types, Parquet, partitioned by symbol."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({FACT_TABLE_COLUMNS}) "
-        f"USING parquet PARTITIONED BY (symbol){_location(path)}"
+        f"USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (symbol){_location(path)}"
     )
 
 
@@ -86,7 +86,7 @@ def materialize(df: DataFrame, name: str, path: str | None = None, bucket_by: st
             writer = writer.sortBy(*sort_by)
     else:
         writer = df.write
-    writer = writer.mode("overwrite").format("parquet")
+    writer = writer.mode("overwrite").format("parquet").option("compression", "zstd")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

@@ -1,5 +1,6 @@
 """Plan shape: broadcast joins, one shuffle per window, pushdown, no Python."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -57,6 +58,23 @@ def test_models_read_bucketed_stock_without_shuffle(spark, sf001, scratch_dir):
         assert "Exchange" not in plan_of(model)
 
 
+def test_mirror_joins_requests_without_moving_its_bars(spark):
+    line = ("symbol_hist/QVX", "2024-01-02", 1.0, 2.0, 1.0, 2.0, 2.0, 5.0, "QVX", 1, dt.datetime(2024, 1, 3))
+    names = ["source_file", "trade_date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "fetch_id", "fetched_at"]
+    history = spark.createDataFrame([line], names)
+    requests = spark.createDataFrame([("QVX", "max"), ("none such", "1y")], "symbol string, period string")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # the bars are too large to broadcast
+    try:
+        fetched = jobs.table_provider(history).fetch(requests)
+        assert plan_of(fetched).count("BroadcastHashJoin") == 2
+        assert {tuple(r) for r in fetched.select("symbol", "status").distinct().collect()} == {
+            ("QVX", "ok"), ("none such", "empty")}
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_top_k_per_month_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(lq.largest_daily_moves(spark, sf001))
     assert "WindowGroupLimit" in plan
@@ -64,8 +82,7 @@ def test_top_k_per_month_limits_before_the_shuffle(spark, sf001):
 
 def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
     from barlake.operators import incremental
-    from barlake.sources.tables import read_price_bars
-
+    
     lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"), buckets=8)
     staged = read_price_bars(spark, sf001)
     incremental.initialize(spark, lake, staged, lq.cleaned_directory(spark, sf001))
@@ -76,8 +93,7 @@ def test_refresh_reads_only_touched_buckets(spark, sf001, scratch_dir):
 
 def test_merge_into_the_store_moves_bars_once(spark, sf001, scratch_dir):
     from barlake.operators import incremental
-    from barlake.sources.tables import read_price_bars
-
+    
     lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"), buckets=8)
     staged = read_price_bars(spark, sf001)
     incremental.initialize(spark, lake, staged.where("fetch_id % 2 = 0"), lq.cleaned_directory(spark, sf001))
@@ -88,8 +104,7 @@ def test_merge_into_the_store_moves_bars_once(spark, sf001, scratch_dir):
 
 def test_lines_are_looked_up_only_if_some_deliveries_are_known(spark, sf001, scratch_dir):
     from barlake.operators import incremental
-    from barlake.sources.tables import read_price_bars
-
+    
     lake = incremental.IncrementalLake(os.path.join(scratch_dir, "lake"))
     staged = read_price_bars(spark, sf001)
     old, new = staged.where("fetch_id % 2 = 0"), staged.where("fetch_id % 2 = 1")
